@@ -49,3 +49,31 @@ def test_query_matches_sql(spark, request, folder, name):
     d = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, d), d, sql)
+
+
+def test_cards_and_links(spark, sf001, odd):
+    from landledger.plans import cards
+
+    for d in (sf001, odd):
+        assert_same_rows(cards.parcel_record_cards_job(spark, d), d, cards.PARCEL_RECORD_CARDS_SQL)
+        assert_same_rows(cards.attachment_links_job(spark, d), d, cards.ATTACHMENT_LINKS_SQL)
+
+
+def test_card_slots_are_checked_and_escaped(spark):
+    from landledger.functions.cards import render_record_cards
+
+    df = spark.createDataFrame([(1, "a<b & 'c'", None)], "row_id long, owner_group string, land_use string")
+    card = df.select(render_record_cards(df, "{ Owner_Group }|{land_use}|{owner_group}").alias("c")).first().c
+    assert card == "a&lt;b &amp; &#x27;c&#x27;||a&lt;b &amp; &#x27;c&#x27;"
+    with pytest.raises(KeyError):
+        render_record_cards(df, "{nope}")
+
+
+def test_first_link_forms(spark):
+    from landledger.functions.cards import first_link
+
+    # made-up markup for the test
+    rows = [(1, '<a HREF = "x.pdf">a</a><a href="y">'), (2, "<img href='z.png'>"), (3, "<p>none</p>"), (4, None), (5, '<a href="">e</a>'), (6, '<a data-href="no" href="yes">')]
+    df = spark.createDataFrame(rows, "page_id long, html string")
+    got = {r.page_id: r.l for r in df.select("page_id", first_link(df["html"]).alias("l")).collect()}
+    assert got == {1: "x.pdf", 2: "z.png", 3: None, 4: None, 5: None, 6: "yes"}
