@@ -144,3 +144,13 @@ def turkish_lower(c: ColumnOrName) -> Column:
     """Lower case with Turkish rules: dotted capital I to i, dotless capital I to dotless i."""
     return F.lower(F.translate(_col(c), "İI", "iı"))
 
+
+
+def classify_rows(kind: ColumnOrName, classes: dict[str, str] | None = None, default: str = "") -> Column:
+    """A display class per row role (header, subtotal, total ...), for emphasis when rendering."""
+    classes = classes or {"header": "section-header", "subtotal": "subtotal", "total": "grand-total"}
+    k = _col(kind)
+    expr = None
+    for role, css in classes.items():
+        expr = F.when(k == F.lit(role), F.lit(css)) if expr is None else expr.when(k == F.lit(role), F.lit(css))
+    return expr.otherwise(F.lit(default))
