@@ -77,3 +77,12 @@ def test_first_link_forms(spark):
     df = spark.createDataFrame(rows, "page_id long, html string")
     got = {r.page_id: r.l for r in df.select("page_id", first_link(df["html"]).alias("l")).collect()}
     assert got == {1: "x.pdf", 2: "z.png", 3: None, 4: None, 5: None, 6: "yes"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quality_checks(spark, request, folder):
+    from landledger.plans import quality
+
+    d = request.getfixturevalue(folder)
+    assert_same_rows(quality.parcel_share_anomalies_job(spark, d), d, quality.PARCEL_SHARE_ANOMALIES_SQL)
+    assert_same_rows(quality.permit_occupancy_conflicts_job(spark, d), d, quality.PERMIT_OCCUPANCY_CONFLICTS_SQL)
