@@ -9,6 +9,7 @@ written tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -136,24 +137,29 @@ RUN_SCHEMA = T.StructType(
 )
 
 
-def run_reports(spark: SparkSession, data_dir: str, names: list[str], out_root: str | None = None) -> DataFrame:
+def run_reports(
+    spark: SparkSession, data_dir: str, names: list[str], out_root: str | None = None, parallelism: int = 4
+) -> DataFrame:
     """Run named reports; one status row per distinct name, failures do not stop the rest.
 
+    Reports run as concurrent Spark jobs (``parallelism`` at a time), each in its own folder.
+
     Names match exactly.  ``unknown`` names run nothing; a report whose input table is
     missing or unreadable is ``failed`` and has written nothing.
     """
     run = new_run_dir(spark, "run_reports", out_root)
-    results = []
-    for name in dict.fromkeys(names):
+
+    def one(name: str) -> tuple[str, str, int]:
         fn = REPORTS.get(name)
         if fn is None:
-            results.append((name, "unknown", 0))
-            continue
+            return (name, "unknown", 0)
         try:
-            outputs = fn(spark, data_dir, f"{run}/{name}")
-            results.append((name, "ok", len(outputs)))
+            return (name, "ok", len(fn(spark, data_dir, f"{run}/{name}")))
         except (TableNotFound, AnalysisException, FileNotFoundError):
-            results.append((name, "failed", 0))
+            return (name, "failed", 0)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, dict.fromkeys(names)))
     return spark.createDataFrame(results, RUN_SCHEMA)
 
 

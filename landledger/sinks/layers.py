@@ -33,7 +33,7 @@ MANIFEST_SCHEMA = T.StructType(
 KML_HEAD = '<?xml version="1.0" encoding="UTF-8"?><kml xmlns="http://www.opengis.net/kml/2.2"><Document>'
 KML_TAIL = "</Document></kml>"
 DXF_HEAD = "0\nSECTION\n2\nENTITIES\n"
-DXF_TAIL = "0\nENDSEC\n0\nEOF\n"
+DXF_TAIL = "0\nENDSEC\n0\nEOF"  # the text writer adds the final newline
 
 
 def _coords(ring: Column, fmt: str = "%.10f,%.10f") -> Column:
