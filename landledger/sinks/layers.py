@@ -4,8 +4,8 @@ Each feature's text is built with Column expressions.  Features are spread over
 a hash of their row id, with the shard count per layer chosen from the layer's size, so one
 shard document holds a bounded number of features.  Spark's text writer puts every
 (layer, shard) document in its own folder, which its commit protocol makes safe under task
-retries.  Archiving then reads only this run's shards of one layer, in one task per layer,
-streaming them into that layer's archive.
+retries.  Archiving then streams only this run's shards of a layer into that layer's
+archive, split into volumes of a bounded number of shards that are zipped in parallel.
 """
 
 from __future__ import annotations
@@ -134,8 +134,8 @@ def write_shards(fragments: DataFrame, path: str, head: str, tail: str, shards:
     docs.write.mode("errorifexists").partitionBy("file_name", "shard").text(path)
 
 
-def _zip_layer(shards_root: str, archive_root: str, member_ext: str):
-    """Per-layer archiver run on executors: zip this run's shard files of one layer."""
+def _zip_volumes(shards_root: str, archive_root: str, member_ext: str, archive_ext: str):
+    """Archiver run on executors: zip one volume (a bounded range of one layer's shards) per row."""
 
     def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zipfile
@@ -146,34 +146,61 @@ def _zip_layer(shards_root: str, archive_root: str, member_ext: str):
         def _as_uri(path: str) -> str:
             return path if "://" in path or path.startswith("file:") else f"file://{path}"
 
+        filesystem, root = pafs.FileSystem.from_uri(_as_uri(shards_root))
+        _, archive_dir = pafs.FileSystem.from_uri(_as_uri(archive_root))
         for batch in batches:
             out = []
-            for file_name in batch["file_name"]:
-                filesystem, root = pafs.FileSystem.from_uri(_as_uri(shards_root))
-                _, archive_dir = pafs.FileSystem.from_uri(_as_uri(archive_root))
-                layer_dir = f"{root}/file_name={file_name}"
-                infos = filesystem.get_file_info(pafs.FileSelector(layer_dir, recursive=True))
-                parts = sorted(i.path for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", ".")))
-                filesystem.create_dir(archive_dir, recursive=True)
+            for file_name, volume, first, last, volumes in zip(
+                batch["file_name"], batch["volume"], batch["first_shard"], batch["last_shard"], batch["volumes"]
+            ):
+                parts = []
+                for shard in range(int(first), int(last) + 1):
+                    shard_dir = f"{root}/file_name={file_name}/shard={shard}"
+                    if filesystem.get_file_info(shard_dir).type != pafs.FileType.Directory:
+                        continue
+                    infos = filesystem.get_file_info(pafs.FileSelector(shard_dir))
+                    parts += sorted(i.path for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", ".")))
                 stem = file_name.rsplit(".", 1)[0]
-                target = f"{archive_dir}/{file_name}" if member_ext == ".kml" else f"{archive_dir}/{stem}.zip"
+                name = f"{stem}{archive_ext}" if volumes == 1 else f"{stem}.{int(volume) + 1:04d}{archive_ext}"
+                filesystem.create_dir(archive_dir, recursive=True)
+                target = f"{archive_dir}/{name}"
                 with filesystem.open_output_stream(target) as sink, zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as zf:
                     for i, p in enumerate(parts):
-                        name = "doc.kml" if (member_ext == ".kml" and i == 0) else f"{stem}_{i:05d}{member_ext}"
-                        with filesystem.open_input_stream(p) as src, zf.open(name, "w", force_zip64=True) as dst:
+                        member = "doc.kml" if (member_ext == ".kml" and i == 0) else f"{stem}_{int(first) + i:05d}{member_ext}"
+                        with filesystem.open_input_stream(p) as src, zf.open(member, "w", force_zip64=True) as dst:
                             while chunk := src.read(1 << 20):
                                 dst.write(chunk)
-                out.append((file_name, target, len(parts)))
-            yield pd.DataFrame(out, columns=["file_name", "archive", "members"])
+                out.append((file_name, int(volume), target, len(parts)))
+            yield pd.DataFrame(out, columns=["file_name", "volume", "archive", "members"])
 
     return archive
 
 
-def archive_layers(spark: SparkSession, file_names: list[str], shards_root: str, archive_root: str, member_ext: str) -> DataFrame:
-    """Zip each layer's shards into its own archive, one task per layer."""
-    layers = spark.createDataFrame([(n,) for n in file_names], "file_name string").repartition(max(1, len(file_names)), "file_name")
-    schema = "file_name string, archive string, members long"
-    return layers.mapInPandas(_zip_layer(shards_root, archive_root, member_ext), schema)
+def archive_layers(
+    spark: SparkSession,
+    shards: dict[str, int],
+    extension: str,
+    shards_root: str,
+    archive_root: str,
+    member_ext: str,
+    archive_ext: str,
+    shards_per_volume: int = 64,
+) -> DataFrame:
+    """Zip each layer's own shards into its archive, in volumes of at most ``shards_per_volume`` shards.
+
+    Volumes are zipped in parallel tasks, so no task handles more than a bounded number of
+    features; a layer that fits one volume gets exactly ``<Layer><archive_ext>``.
+    """
+    rows = []
+    for layer, count in shards.items():
+        file_name = layer.rsplit(".", 1)[-1] + extension
+        volumes = max(1, math.ceil(count / shards_per_volume))
+        for v in range(volumes):
+            rows.append((file_name, v, v * shards_per_volume, min(count, (v + 1) * shards_per_volume) - 1, volumes))
+    plan = spark.createDataFrame(rows, "file_name string, volume long, first_shard long, last_shard long, volumes long")
+    plan = plan.repartition(max(1, len(rows)), "file_name", "volume")
+    schema = "file_name string, volume long, archive string, members long"
+    return plan.mapInPandas(_zip_volumes(shards_root, archive_root, member_ext, archive_ext), schema)
 
 
 def layer_manifest(features: DataFrame, extension: str) -> DataFrame:
@@ -186,7 +213,7 @@ def layer_manifest(features: DataFrame, extension: str) -> DataFrame:
 
 def export_kml(
     spark: SparkSession, features: DataFrame, out_dir: str, attributes: list[str] | None = None,
-    archive: bool = True, features_per_shard: int = 20_000,
+    archive: bool = True, features_per_shard: int = 5_000, shards_per_volume: int = 64,
 ) -> DataFrame:
     """Write each layer as KML shards in WGS84 degrees and zip them per layer as ``<Layer>.kmz``."""
     attributes = attributes if attributes is not None else [c for c in features.columns if c not in ("shape",)]
@@ -199,14 +226,16 @@ def export_kml(
     write_shards(fragments, f"{out_dir}/shards", KML_HEAD, KML_TAIL, shards)
     manifest = layer_manifest(features, ".kmz")
     if archive:
-        names = [r["file_name"] for r in manifest.select("file_name").where(F.col("features") > 0).collect()]
-        archive_layers(spark, names, f"{out_dir}/shards", f"{out_dir}/archives", ".kml").collect()
+        archive_layers(
+            spark, shards, ".kmz", f"{out_dir}/shards", f"{out_dir}/archives", ".kml", ".kmz", shards_per_volume
+        ).collect()
     return manifest
 
 
 def export_dxf(
     spark: SparkSession, features: DataFrame, out_dir: str, src: G.TransverseMercator = G.ED50_TM36_SOURCE,
-    dst: G.TransverseMercator = G.ED50_TM36, archive: bool = True, features_per_shard: int = 20_000,
+    dst: G.TransverseMercator = G.ED50_TM36, archive: bool = True, features_per_shard: int = 5_000,
+    shards_per_volume: int = 64,
 ) -> DataFrame:
     """Write each layer as ASCII DXF shards in the target system; optionally zip per layer."""
     shards = _shard_counts(features, features_per_shard)
@@ -219,6 +248,7 @@ def export_dxf(
     write_shards(fragments, f"{out_dir}/shards", DXF_HEAD, DXF_TAIL, shards)
     manifest = layer_manifest(features, ".dxf")
     if archive:
-        names = [r["file_name"] for r in manifest.select("file_name").where(F.col("features") > 0).collect()]
-        archive_layers(spark, names, f"{out_dir}/shards", f"{out_dir}/archives", ".dxf").collect()
+        archive_layers(
+            spark, shards, ".dxf", f"{out_dir}/shards", f"{out_dir}/archives", ".dxf", ".zip", shards_per_volume
+        ).collect()
     return manifest

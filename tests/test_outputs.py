@@ -101,3 +101,20 @@ def test_run_reports_statuses(spark, sf0001, tmp_path):
     assert [tuple(r) for r in df.collect()] == [("lease_report", "ok", 1), ("nope", "unknown", 0), ("Lease_Report", "unknown", 0)]
     missing = reports.run_reports(spark, str(tmp_path), ["parcel_report", "building_report"])
     assert [tuple(r) for r in missing.collect()] == [("parcel_report", "failed", 0), ("building_report", "failed", 0)]
+
+
+def test_large_layers_archive_in_volumes(spark, sf001, tmp_path):
+    from landledger.sinks.layers import export_kml
+    from landledger.sources.tables import read_table
+
+    features = read_table(spark, sf001, "layer_features")
+    manifest = {r.file_name: r.features for r in export_kml(spark, features, str(tmp_path), features_per_shard=20, shards_per_volume=4).collect()}
+    archives = sorted(os.path.basename(p) for p in glob.glob(f"{tmp_path}/archives/*"))
+    assert "KHT_Alan.kmz" in archives and "Yapi.0001.kmz" in archives and "Yapi.0003.kmz" in archives
+    counted = {}
+    for a in archives:
+        with zipfile.ZipFile(f"{tmp_path}/archives/{a}") as zf:
+            n = sum(len(ET.fromstring(zf.read(m)).findall(".//{http://www.opengis.net/kml/2.2}Placemark")) for m in zf.namelist())
+        key = a.split(".")[0] + ".kmz"
+        counted[key] = counted.get(key, 0) + n
+    assert counted == {k: v for k, v in manifest.items() if v > 0}
