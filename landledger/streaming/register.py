@@ -1,22 +1,21 @@
 """The lease register fed from a stream of insert statements.
 
 Each inserted lease row gets its GUID and right type into the register with a new object
-id, as an instead-of-insert rule would: the insert table itself is only read.  Ids are
-gap-free across the whole stream:
-
-* every micro-batch is numbered on top of the largest id written by batches with a
-  **smaller** batch id, so replaying a batch reproduces the same ids;
-* a batch writes its rows into ``batch_id=<n>/attempt=<uuid>``; a replayed batch that
-  finds a committed attempt writes nothing, and readers take one attempt per batch, so
-  nothing is ever deleted or rewritten;
-* exactly repeated rows (a statement delivered twice) register once, also across
-  batches; different rows with the same GUID are all kept.
+id, as an instead-of-insert rule would: the insert table itself is only read.
+
+* Exactly repeated rows (a statement delivered twice) are dropped by the stream's own
+  deduplication state, so a micro-batch never has to read the register.
+* Ids are gap-free across the whole stream: each micro-batch is numbered above the largest
+  id of the batches with a **smaller** batch id, taken from a small batch log (one row per
+  batch), so the work per batch is proportional to the batch.
+* A batch writes its rows into ``batch_id=<n>/attempt=<uuid>`` and then one log row; only
+  attempts named in the log count.  A replayed batch that is already logged writes nothing,
+  and an unlogged attempt left by a crash is ignored, so nothing is deleted or rewritten.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,46 +26,59 @@ from landledger.session import new_checkpoint_dir, new_run_dir
 from landledger.sources.tables import SCHEMAS
 
 ROW_KEYS = ["statement_id", "inserted_at", "global_id", "right_type"]
+LOG_SCHEMA = "batch_id long, attempt string, rows long, max_id long"
 
 
-def read_register(spark: SparkSession, register_path: str) -> DataFrame | None:
-    """The register as written: one committed attempt per batch (the smallest attempt id)."""
+def _log_path(register_path: str) -> str:
+    return f"{register_path}/_batch_log"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        raw = spark.read.parquet(register_path)
+        return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    chosen = raw.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return raw.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
-def _same_row(left: DataFrame, right: DataFrame):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in ROW_KEYS])
+def batch_log(spark: SparkSession, register_path: str) -> DataFrame:
+    log = _read(spark, _log_path(register_path))
+    return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
+
+
+def read_register(spark: SparkSession, register_path: str) -> DataFrame | None:
+    """The committed register: for each logged batch, the attempt its log row names."""
+    raw = _read(spark, register_path)
+    if raw is None:
+        return None
+    committed = batch_log(spark, register_path).select("batch_id", "attempt")
+    return raw.join(committed, ["batch_id", "attempt"], "left_semi")
 
 
 def register_batch(spark: SparkSession, batch: DataFrame, batch_id: int, register_path: str) -> None:
-    """Append one micro-batch to the register; safe to call again for the same batch."""
-    existing = read_register(spark, register_path)
-    if existing is not None and existing.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    """Append one micro-batch of new distinct rows; calling it again for a logged batch does nothing."""
+    log = batch_log(spark, register_path).collect()
+    if any(r["batch_id"] == batch_id for r in log):
         return
+    last_id = max([r["max_id"] for r in log if r["batch_id"] < batch_id] or [0])
     rows = batch.select(*ROW_KEYS).dropDuplicates(ROW_KEYS)
-    last_id = 0
-    if existing is not None:
-        earlier = existing.where(F.col("batch_id") < batch_id)
-        rows = rows.join(earlier.select(*ROW_KEYS), _same_row(rows, earlier), "left_anti")
-        last_id = earlier.agg(F.max("object_id")).first()[0] or 0
     numbered = number_rows(
         rows,
         [OrderKey("statement_id"), OrderKey("global_id"), OrderKey("right_type"), OrderKey("inserted_at")],
         name="object_id",
         start=last_id + 1,
     )
+    attempt = uuid.uuid4().hex
     out = numbered.select(
         "object_id", F.col("global_id").alias("lease_guid"), *ROW_KEYS,
-        F.lit(batch_id).cast("long").alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt"),
+        F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"),
     )
     out.write.mode("append").partitionBy("batch_id", "attempt").parquet(register_path)
+    written = _read(spark, f"{register_path}/batch_id={batch_id}/attempt={attempt}")
+    n = written.count() if written is not None else 0
+    entry = spark.createDataFrame([(batch_id, attempt, n, last_id + n)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(_log_path(register_path))
 
 
 def start_register_stream(
@@ -84,7 +96,7 @@ def start_register_stream(
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    inserts = reader.parquet(source_dir)
+    inserts = reader.parquet(source_dir).dropDuplicates(ROW_KEYS)
     writer = inserts.writeStream.foreachBatch(
         lambda batch, batch_id: register_batch(spark, batch, batch_id, register_path)
     ).option("checkpointLocation", checkpoint)
