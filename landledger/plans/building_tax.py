@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.functions.formats import block_parcel_key, format_grouped, replace_text, year_of
+from landledger.functions.formats import block_parcel_key, format_grouped, year_of
 from landledger.operators.numbering import OrderKey, number_rows
 from landledger.sources.tables import MONEY, read_table
 
 # The tax statuses shown in the summary, in display order: filed, to be filed,
 # under construction, exempt, unrelated.
 TAX_STATUS_ORDER = ["Verilen", "Verilecek", "İnşaatı Devam Ediyor", "Muaf", "İlişkisiz"]
-# Respelling of a status typed without Turkish letters.
-TAX_STATUS_SPELLING = [("Iliskisiz", "İlişkisiz")]
+# A status typed without Turkish letters, and its display spelling.
+UNACCENTED_STATUS, DISPLAYED_STATUS = "Iliskisiz", "İlişkisiz"
 GRAND_TOTAL = "Genel Toplam"
 
 
@@ -34,7 +34,7 @@ def building_tax_summary(building_tax: DataFrame | None = None, totals: DataFram
     if totals is None:
         totals = building_tax_status_totals(building_tax)
     respelled = totals.select(
-        F.when(F.col("tax_status") == F.lit("Iliskisiz"), F.lit("İlişkisiz")).otherwise(F.col("tax_status")).alias("tax_status"),
+        F.when(F.col("tax_status") == F.lit(UNACCENTED_STATUS), F.lit(DISPLAYED_STATUS)).otherwise(F.col("tax_status")).alias("tax_status"),
         "building_count", "construction_area",
     )
     per_status = respelled.groupBy("tax_status").agg(

@@ -13,7 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException, PySparkException
 
 from landledger.plans import building_tax as BT
 from landledger.plans import buildings as B
@@ -155,7 +156,7 @@ def run_reports(
             return (name, "unknown", 0)
         try:
             return (name, "ok", len(fn(spark, data_dir, f"{run}/{name}")))
-        except (TableNotFound, AnalysisException, FileNotFoundError):
+        except (TableNotFound, AnalysisException, FileNotFoundError, Py4JError, PySparkException):
             return (name, "failed", 0)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

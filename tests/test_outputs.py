@@ -118,3 +118,16 @@ def test_large_layers_archive_in_volumes(spark, sf001, tmp_path):
         key = a.split(".")[0] + ".kmz"
         counted[key] = counted.get(key, 0) + n
     assert counted == {k: v for k, v in manifest.items() if v > 0}
+
+
+def test_run_reports_marks_unreadable_input_failed(spark, sf0001, tmp_path):
+    import shutil
+
+    for name in ("building_lawsuits", "parcel_lawsuits"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    # deliberately corrupted file for the test
+    (tmp_path / "leases.parquet").write_bytes(b"not a parquet file")
+    df = reports.run_reports(spark, str(tmp_path), ["lease_report", "building_lawsuit_report", "parcel_lawsuit_report"])
+    assert [tuple(r) for r in df.collect()] == [
+        ("lease_report", "failed", 0), ("building_lawsuit_report", "ok", 1), ("parcel_lawsuit_report", "ok", 1),
+    ]
