@@ -81,6 +81,7 @@ def _poly(*parts):
 
 
 def test_restore_golden_cases(spark):
+    # made-up features and backups for the test
     features = spark.createDataFrame(
         [(1, "a", _poly([_square(0, 0, 1)])), (2, "b", _poly([_square(0, 0, 2)])), (3, "c", _poly([_square(0, 0, 3)]))],
         f"row_id long, global_id string, shape {SHAPE.simpleString()}",

@@ -29,6 +29,7 @@ def test_null_owner_selects_nothing(spark, sf0001):
 
 
 def _golden(spark):
+    # made-up parcels for the test
     rows = [
         (1, "g1", "TREASURY", "port", "100.00", "10.00"),
         (2, "g2", "HOME", "plant", "1000.00", "500.25"),

@@ -32,6 +32,7 @@ def _workbook(path, sheets, shared=False):
 
 
 def test_workbooks_every_sheet_and_file(spark):
+    # made-up code lists for the test
     folder = tempfile.mkdtemp(prefix="wb-", dir="/tmp")
     _workbook(os.path.join(folder, "a.xlsx"), {"Kullanim": [("code", "description"), ("K1", "Konut"), ("S1", "Sanayi")], "Durum": [("code", "description"), ("D", "Devam")]})
     _workbook(os.path.join(folder, "b.xlsx"), {"Kullanim": [("code", "description"), ("T1", "Tarım")]})
