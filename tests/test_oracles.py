@@ -86,3 +86,17 @@ def test_quality_checks(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_same_rows(quality.parcel_share_anomalies_job(spark, d), d, quality.PARCEL_SHARE_ANOMALIES_SQL)
     assert_same_rows(quality.permit_occupancy_conflicts_job(spark, d), d, quality.PERMIT_OCCUPANCY_CONFLICTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_lists_numbered_in_many_buckets(spark, request, folder):
+    from landledger.sources.tables import read_table
+
+    d = request.getfixturevalue(folder)
+    small = {"rows_per_bucket": 37, "sample_per_bucket": 5}
+    leases_df = read_table(spark, d, "leases")
+    pays = read_table(spark, d, "payments", columns=["related_guid", "paid_on", "amount"])
+    assert_same_rows(leases.lease_last_payment(leases_df, pays, **small), d, leases.LEASE_LAST_PAYMENT_SQL)
+    assert_same_rows(custom.custom_list(leases_df, custom.LEASE_SPEC, **small), d, custom.CUSTOM_LIST_SQL)
+    assert_same_rows(buildings.building_list(read_table(spark, d, "buildings"), **small), d, buildings.BUILDING_LIST_SQL)
+    assert_same_rows(building_tax.building_tax_list(read_table(spark, d, "building_tax"), **small), d, building_tax.BUILDING_TAX_LIST_SQL)
