@@ -185,7 +185,9 @@ def link_cell(pdf: pd.DataFrame) -> pd.DataFrame:
     n = len(pdf)
     if n < 2:
         return _empty_edges()
-    pdf = pdf.sort_values("xmin", kind="stable").reset_index(drop=True)
+    # A total order makes the emitted edges a function of the group's rows alone, so a
+    # retried task writes exactly what the lost one wrote.
+    pdf = pdf.sort_values(["xmin", "row_id"], kind="stable").reset_index(drop=True)
     ids = pdf["row_id"].to_numpy()
     xmin, ymin = pdf["xmin"].to_numpy(), pdf["ymin"].to_numpy()
     xmax, ymax = pdf["xmax"].to_numpy(), pdf["ymax"].to_numpy()
