@@ -223,13 +223,12 @@ def link_cell(pdf: pd.DataFrame) -> pd.DataFrame:
             if ri != rj and interiors_overlap(edge_array(i), edge_array(j)):
                 parent[ri] = rj
             j += 1
-    src, dst = [], []
-    for i in range(n):
-        r = find(i)
-        if r != i:
-            src.append(ids[i])
-            dst.append(ids[r])
-    return pd.DataFrame({"src": np.asarray(src, dtype="int64"), "dst": np.asarray(dst, dtype="int64")})
+    # Each member links to its local component's smallest id: when no cluster spans two
+    # groups, the edges already form the final stars and no component round is needed.
+    roots = np.array([find(i) for i in range(n)])
+    smallest = pd.Series(ids).groupby(roots).transform("min").to_numpy()
+    linked = ids != smallest
+    return pd.DataFrame({"src": ids[linked].astype("int64"), "dst": smallest[linked].astype("int64")})
 
 
 GROUP_KEYS = ["layer", "lvl", "ix", "iy", "kind", "a", "b"]
