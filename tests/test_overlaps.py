@@ -5,6 +5,7 @@ shapes placed to touch, nest, overlap and pile up on one spot.
 """
 
 import random
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -162,3 +163,23 @@ def test_overlap_groups_on_tables(spark, folder):
     expected = _brute_groups([tuple(r.values()) for r in table.to_pylist()])
     assert {r["row_id"]: r["group_id"] for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_overlap_plan_never_pairs_whole_tables(spark):
+    from landledger.plans import overlaps as O
+    from landledger.sources.tables import read_table
+
+    features = read_table(spark, f"{data_root()}/sf0.001", "layer_features", columns=["row_id", "global_id", "layer", "shape"])
+    uniques, copies = O._exact_copies(O.polygon_features(features))
+    groups = O._cell_groups(O._assign_cells(O._levelled(uniques)), O.DEFAULT_MAX_CELL_ROWS)
+    linked = groups.repartition(*O.GROUP_KEYS).sortWithinPartitions(*O.GROUP_KEYS).mapInPandas(
+        O.link_sorted_partition, O.EDGE_SCHEMA
+    )
+    for df in (linked, copies):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    # Every group key is hashed, so the chunk pairs of one hot cell land in different tasks.
+    keys = r", ".join(rf"{k}#\d+L?" for k in O.GROUP_KEYS)
+    assert re.search(rf"hashpartitioning\({keys}, \d+\)", plan)
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
