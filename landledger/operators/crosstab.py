@@ -1,7 +1,8 @@
 """Zero-filled crosstabs with row and column margins, kept in long form.
 
 The counts are aggregated first (a partial aggregate, so a key holding a third of all rows
-is combined map-side).  Only then is the table densified: the product of the observed
+is combined map-side) and written once, so the input is scanned once however many
+branches read the counts.  Only then is the table densified: the product of the observed
 level values is built from a one-row table of small value arrays, checked against a cell
 limit, and left-joined to the counts.  Margins are sums over the dense table, which is
 bounded by that limit.
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landledger.session import staged
+
 ROW_TOTAL = "Yatay Toplam"
 COLUMN_TOTAL = "Dikey Toplam"
 
@@ -30,7 +33,7 @@ def crosstab(
     so a row label whose rows all fall outside it still gets a row of zeros.
     """
     keys = [row, *levels]
-    cells = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    cells = staged(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)), "crosstab")
     domains = cells.agg(*[F.array_sort(F.collect_set(k)).alias(k) for k in keys])
     for level, values in (allowed or {}).items():
         domains = domains.withColumn(level, F.filter(F.col(level), _member_of(values)))

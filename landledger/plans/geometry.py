@@ -138,21 +138,28 @@ def ring_validation(features: DataFrame, backup: DataFrame, min_vertices: int =
 
 
 def backup_coverage(features: DataFrame, backup: DataFrame) -> DataFrame:
-    """Features with and without a backup, and backup rows that match no feature."""
-    keys = backup.select(F.col("global_id_backup").alias("_key")).distinct()
-    ids = features.select(F.col("global_id").alias("_id")).distinct()
-    with_backup = features.join(keys, features["global_id"] == keys["_key"], "left_semi")
-    without = features.join(keys, features["global_id"] == keys["_key"], "left_anti")
-    unmatched = backup.join(ids, backup["global_id_backup"] == ids["_id"], "left_anti")
-
-    def counted(df: DataFrame, category: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(category).alias("category"), "count")
-
-    return (
-        counted(with_backup, "features_with_backup")
-        .unionByName(counted(without, "features_without_backup"))
-        .unionByName(counted(unmatched, "backups_unmatched"))
+    """Features with and without a backup, and backup rows that match no feature.
+
+    One full outer join of the feature rows against one row per backed-up GUID (with its
+    backup count, combined map-side), so each table is read once.
+    """
+    per_key = backup.groupBy(F.col("global_id_backup").alias("_key")).agg(F.count(F.lit(1)).alias("_backups"))
+    rows = features.select(F.col("global_id").alias("_id"), F.lit(True).alias("_feature"))
+    joined = rows.join(per_key, rows["_id"] == per_key["_key"], "full_outer")
+    is_feature = F.coalesce(F.col("_feature"), F.lit(False))
+    totals = joined.agg(
+        F.count(F.when(is_feature & F.col("_key").isNotNull(), 1)).alias("features_with_backup"),
+        F.count(F.when(is_feature & F.col("_key").isNull(), 1)).alias("features_without_backup"),
+        F.coalesce(F.sum(F.when(~is_feature, F.col("_backups"))), F.lit(0)).cast("long").alias("backups_unmatched"),
     )
+    return totals.select(
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(c).alias("category"), F.col(c).alias("count"))
+                for c in ("features_with_backup", "features_without_backup", "backups_unmatched")
+            ])
+        ).alias("c")
+    ).select("c.category", "c.count")
 
 
 STATUS_SCHEMA = T.StructType(

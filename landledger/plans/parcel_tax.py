@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions.formats import block_parcel_key, format_grouped, year_of
 from landledger.operators.numbering import number_rows
+from landledger.session import staged
 from landledger.sources.tables import MONEY, read_table
 
 TOTAL = "Total"
@@ -25,9 +26,12 @@ def parcel_tax_matrix(parcel_tax: DataFrame, count_nulls: bool = True, max_cells
     """
     kept = parcel_tax.where(F.col("district").isNotNull() & F.col("tax_status").isNotNull())
     counted = F.count(F.lit(1)) if count_nulls else F.count("share_area")
-    cells = kept.groupBy("district", "tax_status").agg(
-        counted.cast(MONEY).alias("count"),
-        F.coalesce(F.sum("share_area"), F.lit(0)).cast(MONEY).alias("area"),
+    cells = staged(
+        kept.groupBy("district", "tax_status").agg(
+            counted.cast(MONEY).alias("count"),
+            F.coalesce(F.sum("share_area"), F.lit(0)).cast(MONEY).alias("area"),
+        ),
+        "parcel_tax_matrix",
     )
     domains = cells.agg(F.collect_set("district").alias("district"), F.collect_set("tax_status").alias("tax_status"))
     domains = domains.withColumn(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landledger.functions.formats import block_parcel_key, format_grouped
 from landledger.operators.numbering import number_rows, number_small
 from landledger.operators.sections import header_label, letter_sections
+from landledger.session import staged
 from landledger.sources.tables import MONEY, read_table
 
 HOME_OWNER = "Kuzey Liman İşletmeleri A.Ş."
@@ -35,10 +36,13 @@ def parcel_owner_summary(parcels: DataFrame, home_owner: str | None = HOME_OWNER
     keep their header and a zero subtotal.
     """
     owned = parcels.where(F.col("owner_group").isNotNull())
-    cells = owned.groupBy("owner_group", "land_use").agg(
-        F.count("global_id").alias("parcel_count"),
-        F.sum(switched_area("owner_group", home_owner)).alias("area_total"),
-        F.min("row_id").alias("row_id"),
+    cells = staged(
+        owned.groupBy("owner_group", "land_use").agg(
+            F.count("global_id").alias("parcel_count"),
+            F.sum(switched_area("owner_group", home_owner)).alias("area_total"),
+            F.min("row_id").alias("row_id"),
+        ),
+        "parcel_owner_summary",
     )
     sections = letter_sections(cells, "owner_group")
     data = cells.where(F.col("land_use").isNotNull()).join(sections, "owner_group")

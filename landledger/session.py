@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.landledger.outputDir"
 
@@ -44,3 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_checkpoint_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write a bounded intermediate once under the checkpoint folder and read it back.
+
+    For small aggregates that several branches of a plan read: column pruning makes the
+    branches differ, so Spark cannot share one exchange and would recompute the aggregate
+    from the full table in every branch.  Written once, the table is scanned once, and the
+    lineage is cut there.
+    """
+    spark = df.sparkSession
+    path = new_checkpoint_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
