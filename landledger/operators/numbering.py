@@ -5,15 +5,16 @@ A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task
 1. The order key is made null-free: each key becomes ``(is_null flag, value)``, so nulls
    sort last (or first) under plain comparison.  The order must end in a unique column
    (``row_id``), which makes the key a total order.
-2. A bounded sample of the key is taken once and bucket bounds are chosen on the driver.
-   They become literals in the plan, so recomputing a lost partition gives the same bucket:
-   the job survives executor loss and never re-samples.
-3. Rows are numbered within their bucket by a window partitioned by bucket, and each
-   bucket's offset comes from a running sum over the per-bucket counts (one small row per
-   bucket, broadcast).
-
-Because the bounds split the composite key, even a key value shared by a third of all rows
-is spread over many buckets by its ``row_id`` tiebreak.
+2. Rows are range-partitioned on that key (Spark samples it and binary-searches its bounds)
+   into about ``rows / rows_per_bucket`` buckets, sorted within each bucket, and tagged with
+   ``monotonically_increasing_id()``, which packs the bucket index and the position inside
+   the bucket.  This table is written once under the checkpoint folder, so the buckets are
+   fixed: nothing later re-samples, and a lost task rereads the same rows.
+3. One count per bucket gives each bucket's offset by a running sum (one small row per
+   bucket, broadcast); a row's number is its bucket offset plus its position.
+
+Because the range bounds split the composite key, even a key value shared by a third of
+all rows is spread over many buckets by its ``row_id`` tiebreak.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landledger.session import staged
+
 
 @dataclass(frozen=True)
 class OrderKey:
@@ -78,31 +81,26 @@ def _normalised(df: DataFrame, keys: list[OrderKey]) -> list[tuple[str, Column]]
     return parts
 
 
-def _less_equal(cols: list[tuple[Column, T.DataType]], bound: tuple) -> Column:
-    """Lexicographic ``cols <= bound`` over null-free parts."""
-    expr = F.lit(True)
-    for (c, dtype), b in reversed(list(zip(cols, bound))):
-        v = F.lit(b).cast(dtype)
-        expr = (c < v) | ((c == v) & expr)
-    return expr
-
+POSITION_BITS = 33
 
-def _bucket_expr(
-    cols: list[tuple[Column, T.DataType]], bounds: list[tuple], lo: int = 0, hi: int | None = None
-) -> Column:
-    """Balanced binary search: bucket i holds keys in (bounds[i-1], bounds[i]]."""
-    if hi is None:
-        hi = len(bounds)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(
-        _less_equal(cols, bounds[mid]), _bucket_expr(cols, bounds, lo, mid)
-    ).otherwise(_bucket_expr(cols, bounds, mid + 1, hi))
 
+def positioned(df: DataFrame, order_by: list[OrderKey | str], n_buckets: int) -> tuple[DataFrame, list[str]]:
+    """``df`` range-partitioned and sorted on the null-free key, with ``_pos``, written once.
 
-def _py_key(row, n: int) -> tuple:
-    return tuple(row[i] for i in range(n))
+    ``_pos`` holds the bucket index in its high bits and the row's place in the bucket in
+    its low ``POSITION_BITS`` bits.  Returns the staged table and the key-part column names.
+    """
+    keys = [k if isinstance(k, OrderKey) else OrderKey(k) for k in order_by]
+    parts = _normalised(df, keys)
+    part_names = [n for n, _ in parts]
+    order = [F.col(c).asc() for c in part_names]
+    placed = (
+        df.withColumns(dict(parts))
+        .repartitionByRange(n_buckets, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    return staged(placed, "numbering"), part_names
 
 
 def number_rows(
@@ -111,56 +109,32 @@ def number_rows(
     name: str = "seq_no",
     start: int = 1,
     rows_per_bucket: int = 2_000_000,
-    max_buckets: int = 512,
-    sample_per_bucket: int = 50,
-    seed: int = 17,
+    max_buckets: int = 100_000,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... in the given order; the last key must be unique.
 
     ``rows_per_bucket`` sets how many rows one numbering task handles; ``max_buckets``
-    bounds the literal bounds kept in the plan.  Only the bucket bounds and one count per
-    bucket reach the driver or a broadcast.
+    bounds the per-bucket counts that are broadcast (one small row each).
     """
-    keys = [k if isinstance(k, OrderKey) else OrderKey(k) for k in order_by]
-    parts = _normalised(df, keys)
-    part_names = [n for n, _ in parts]
-    keyed = df.withColumns(dict(parts))
-
     n_rows = df.count()
     n_buckets = max(1, min(max_buckets, math.ceil(n_rows / max(1, rows_per_bucket))))
-    if n_buckets == 1:
-        bucket = F.lit(0)
-    else:
-        want = n_buckets * sample_per_bucket
-        fraction = min(1.0, 2.0 * want / n_rows)
-        sample = keyed.select(*part_names).sample(fraction=fraction, seed=seed).collect()
-        sample_keys = sorted(_py_key(r, len(part_names)) for r in sample)
-        if not sample_keys:
-            bucket = F.lit(0)
-        else:
-            step = len(sample_keys) / n_buckets
-            bounds = sorted({sample_keys[min(len(sample_keys) - 1, int(step * (i + 1)) - 1)] for i in range(n_buckets - 1)})
-            types = {f.name: f.dataType for f in keyed.schema.fields}
-            bucket = _bucket_expr([(F.col(c), types[c]) for c in part_names], bounds)
-
-    with_bucket = keyed.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    fixed, part_names = positioned(df, order_by, n_buckets)
+    bucket = F.shiftright(F.col("_pos"), POSITION_BITS)
+    place = F.col("_pos").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    counts = fixed.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     offsets = counts.select(
         "_bucket",
         F.coalesce(
-            F.sum("_bucket_rows").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_bucket_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_bucket_offset"),
     )
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc() for c in part_names])
     numbered = (
-        with_bucket.withColumn("_in_bucket", F.row_number().over(w))
+        fixed.withColumn("_bucket", bucket)
         .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_bucket_offset") + F.col("_in_bucket") + F.lit(start - 1)).cast("long"))
+        .withColumn(name, (F.col("_bucket_offset") + place + F.lit(start)).cast("long"))
     )
-    return numbered.drop("_bucket", "_in_bucket", "_bucket_offset", *part_names)
+    return numbered.drop("_bucket", "_bucket_offset", "_pos", *part_names)
 
 
 def number_small(df: DataFrame, order_by: list[Column], name: str = "position") -> DataFrame:

@@ -93,7 +93,7 @@ def test_lists_numbered_in_many_buckets(spark, request, folder):
     from landledger.sources.tables import read_table
 
     d = request.getfixturevalue(folder)
-    small = {"rows_per_bucket": 37, "sample_per_bucket": 5}
+    small = {"rows_per_bucket": 37}
     leases_df = read_table(spark, d, "leases")
     pays = read_table(spark, d, "payments", columns=["related_guid", "paid_on", "amount"])
     assert_same_rows(leases.lease_last_payment(leases_df, pays, **small), d, leases.LEASE_LAST_PAYMENT_SQL)

@@ -39,6 +39,9 @@ def test_no_python_in_report_plans(spark, sf0001, name):
 @pytest.mark.parametrize("name", sorted(LISTS))
 def test_detail_rows_are_numbered_per_bucket(spark, sf0001, name):
     plan = _plan(LISTS[name](spark, sf0001))
-    assert "_bucket" in plan
-    for window in re.findall(r"Window \[row_number\(\)[^\n]*", plan):
-        assert "_bucket" in window, window
+    # Numbers come from each row's staged bucket position plus a per-bucket offset; the
+    # only window runs over the one-row-per-bucket counts, never over detail rows.
+    assert "_pos" in plan and "_bucket_offset" in plan
+    assert not re.search(r"Window \[row_number\(\)", plan)
+    for window in re.findall(r"Window \[[^\n]*", plan):
+        assert "_bucket_rows" in window, window

@@ -44,13 +44,7 @@ def test_numbering_splits_a_hot_sort_key(spark):
     ).repartition(8)
     out = N.number_rows(df, [N.OrderKey("k"), N.OrderKey("row_id")], rows_per_bucket=1_000)
     assert out.agg(F.min("seq_no"), F.max("seq_no"), F.countDistinct("seq_no")).first() == (1, 30_000, 30_000)
-    keys = [N.OrderKey("k"), N.OrderKey("row_id")]
-    parts = N._normalised(df, keys)
-    keyed = df.withColumns(dict(parts))
-    sample = sorted(tuple(r) for r in keyed.select(*[n for n, _ in parts]).sample(fraction=0.1, seed=17).collect())
-    step = len(sample) / 30
-    bounds = sorted({sample[int(step * (i + 1)) - 1] for i in range(29)})
-    types = {f.name: f.dataType for f in keyed.schema.fields}
-    bucket = N._bucket_expr([(F.col(n), types[n]) for n, _ in parts], bounds)
-    sizes = [r["count"] for r in keyed.withColumn("b", bucket).groupBy("b").count().collect()]
+    fixed, _ = N.positioned(df, [N.OrderKey("k"), N.OrderKey("row_id")], 30)
+    bucket = F.shiftright(F.col("_pos"), N.POSITION_BITS)
+    sizes = [r["count"] for r in fixed.groupBy(bucket.alias("b")).count().collect()]
     assert max(sizes) < 3 * (30_000 / len(sizes)), sizes
