@@ -19,6 +19,14 @@ import numpy as np
 # Relative tolerance for collinearity, and the relative offset of the probe points.
 COLLINEAR_EPS = 1e-12
 PROBE_OFFSET = 1e-7
+# Largest pairwise matrix (rows × columns) built at once, so large outlines stay in bounds.
+MAX_CELLS = 1 << 20
+
+
+def _blocks(n_rows: int, n_cols: int):
+    step = max(1, MAX_CELLS // max(1, n_cols))
+    for start in range(0, n_rows, step):
+        yield slice(start, min(n_rows, start + step))
 
 
 def ring_edges(xs: np.ndarray, ys: np.ndarray, ring_sizes: np.ndarray) -> np.ndarray:
@@ -45,6 +53,10 @@ def inside(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Even-odd point in polygon over all rings (half-open crossing rule)."""
     if len(edges) == 0 or len(px) == 0:
         return np.zeros(len(px), dtype=bool)
+    return np.concatenate([_inside_block(px[b], py[b], edges) for b in _blocks(len(px), len(edges))])
+
+
+def _inside_block(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.ndarray:
     x0, y0, x1, y1 = (edges[:, i][None, :] for i in range(4))
     px, py = px[:, None], py[:, None]
     straddles = (y0 > py) != (y1 > py)
@@ -59,6 +71,10 @@ def _cross(ax, ay, bx, by):
 
 
 def _proper_crossing(ea: np.ndarray, eb: np.ndarray) -> bool:
+    return any(_proper_crossing_block(ea[b], eb) for b in _blocks(len(ea), len(eb)))
+
+
+def _proper_crossing_block(ea: np.ndarray, eb: np.ndarray) -> bool:
     ax0, ay0, ax1, ay1 = (ea[:, i][:, None] for i in range(4))
     bx0, by0, bx1, by1 = (eb[:, i][None, :] for i in range(4))
     adx, ady, bdx, bdy = ax1 - ax0, ay1 - ay0, bx1 - bx0, by1 - by0
@@ -75,6 +91,11 @@ def _proper_crossing(ea: np.ndarray, eb: np.ndarray) -> bool:
 
 def _probes(edges: np.ndarray, other_vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probe points on both sides of the middle of every boundary piece of ``edges``."""
+    pieces = [_probes_block(edges[b], other_vertices) for b in _blocks(len(edges), len(other_vertices))]
+    return np.concatenate([p[0] for p in pieces]), np.concatenate([p[1] for p in pieces])
+
+
+def _probes_block(edges: np.ndarray, other_vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     x0, y0, x1, y1 = (edges[:, i] for i in range(4))
     dx, dy = x1 - x0, y1 - y0
     length2 = dx * dx + dy * dy
@@ -98,10 +119,26 @@ def _probes(edges: np.ndarray, other_vertices: np.ndarray) -> tuple[np.ndarray,
     return px, py
 
 
+def _near(edges: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The edges whose bounding box meets the other shape's bounding box."""
+    xmin, xmax = other[:, [0, 2]].min(), other[:, [0, 2]].max()
+    ymin, ymax = other[:, [1, 3]].min(), other[:, [1, 3]].max()
+    ex0, ex1 = np.minimum(edges[:, 0], edges[:, 2]), np.maximum(edges[:, 0], edges[:, 2])
+    ey0, ey1 = np.minimum(edges[:, 1], edges[:, 3]), np.maximum(edges[:, 1], edges[:, 3])
+    return edges[(ex1 >= xmin) & (ex0 <= xmax) & (ey1 >= ymin) & (ey0 <= ymax)]
+
+
 def _one_way(ea: np.ndarray, eb: np.ndarray) -> bool:
-    """Is the other shape's interior on the inner side of some piece of ``ea``'s boundary?"""
+    """Is the other shape's interior on the inner side of some piece of ``ea``'s boundary?
+
+    Only edges meeting the other shape's bounding box can border its interior, so only
+    they get probes; the inner side is still decided against the whole of ``ea``.
+    """
+    near = _near(ea, eb)
+    if len(near) == 0:
+        return False
     vertices_b = np.vstack([eb[:, :2], eb[:, 2:]])
-    px, py = _probes(ea, vertices_b)
+    px, py = _probes(near, vertices_b)
     in_a = inside(px, py, ea)
     if not in_a.any():
         return False
@@ -116,6 +153,7 @@ def interiors_overlap(ea: np.ndarray, eb: np.ndarray) -> bool:
     oy = min(ea[:, [1, 3]].min(), eb[:, [1, 3]].min())
     shift = np.array([ox, oy, ox, oy])
     a, b = ea - shift, eb - shift
-    if _proper_crossing(a, b):
+    near_a, near_b = _near(a, b), _near(b, a)
+    if len(near_a) and len(near_b) and _proper_crossing(near_a, near_b):
         return True
     return _one_way(a, b) or _one_way(b, a)
