@@ -183,3 +183,42 @@ def test_overlap_plan_never_pairs_whole_tables(spark):
     keys = r", ".join(rf"{k}#\d+L?" for k in O.GROUP_KEYS)
     assert re.search(rf"hashpartitioning\({keys}, \d+\)", plan)
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def _edges(*rings):
+    xs = np.array([x for r in rings for x, _ in r])
+    ys = np.array([y for r in rings for _, y in r])
+    return ring_edges(xs, ys, np.array([len(r) for r in rings]))
+
+
+@pytest.mark.parametrize("max_cells", [1 << 20, 7])
+def test_interior_overlap_cases(monkeypatch, max_cells):
+    from landledger.functions import overlap
+
+    monkeypatch.setattr(overlap, "MAX_CELLS", max_cells)
+    a = _edges(_square(0, 0, 2))
+    holed = _edges(_square(0, 0, 10), _square(2, 2, 6))
+    cases = [
+        (a, _edges(_square(3, 0, 1)), False),  # apart
+        (a, _edges(_square(2, 0, 1)), False),  # along an edge
+        (a, _edges(_square(2, 2, 1)), False),  # at a corner
+        (a, _edges(_square(1, 1, 1)), True),
+        (_edges(_square(0.5, 0.5, 1)), a, True),  # inside
+        (a, _edges(_square(0, 0, 2)), True),  # identical
+        (a, _edges([(0, 0), (1, 0), (2, 0), (2, 2), (0, 2), (0, 0)]), True),  # identical, extra vertex
+        (a, _edges(_square(0, 0, 1)), True),  # inside, sharing two edges
+        (holed, _edges(_square(3, 3, 2)), False),  # in the hole
+        (holed, _edges(_square(2, 2, 6)), False),  # fills the hole exactly
+        (holed, _edges(_square(1, 3, 2)), True),  # across the hole's edge
+        (a, _edges([(1, 1), (3, 1), (3, 3), (1, 3)]), True),  # open ring
+    ]
+    for ea, eb, expected in cases:
+        assert overlap.interiors_overlap(ea, eb) is expected
+
+
+def test_interior_overlap_of_large_outlines():
+    t = np.linspace(0, 2 * np.pi, 20_001)
+    circle = ring_edges(np.cos(t) * 100, np.sin(t) * 100, np.array([t.size]))
+    near = ring_edges(np.cos(t) * 100 + 150, np.sin(t) * 100, np.array([t.size]))
+    far = ring_edges(np.cos(t) * 100 + 250, np.sin(t) * 100, np.array([t.size]))
+    assert interiors_overlap(circle, near) and not interiors_overlap(circle, far)
