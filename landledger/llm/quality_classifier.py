@@ -38,7 +38,10 @@ REPEAT_WEIGHT = 8
 
 
 def term_counts(text: str | None) -> np.ndarray:
-    """Hashed byte trigrams; the last term is the percentage of words equal to the one before."""
+    """Hashed byte trigrams; the last term is the percentage of words equal to the one before.
+
+    The percentage is damped in short texts, where one such word is chance.
+    """
     data = np.frombuffer((text or "").encode(), dtype=np.uint8)
     counts = np.zeros(TERMS + 1, dtype=np.float32)
     for start in range(0, max(len(data) - 2, 0), 1 << 20):  # bounds the memory of long texts
@@ -46,7 +49,7 @@ def term_counts(text: str | None) -> np.ndarray:
         trigram = (part[:-2] << 16) | (part[1:-1] << 8) | part[2:]
         counts[:-1] += np.bincount((trigram * np.uint32(2654435761)) >> np.uint32(20), minlength=TERMS)
     words = (text or "").split()
-    counts[-1] = 100 * sum(map(eq, words, words[1:])) / max(len(words), 1)
+    counts[-1] = 100 * sum(map(eq, words, words[1:])) / (len(words) + 100)
     return counts
 
 
