@@ -145,7 +145,7 @@ def redact(docs: DataFrame, doc: str = "doc_id", text: str = "text", mask: str =
         find_secrets(docs, RULES, doc, text)
         .withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0)))
         .groupBy(doc, "text_key")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "done"))).alias("_cuts"), F.max("end").alias("_last"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "done"))).alias("cuts"), F.max("end").alias("last"))
     )
 
     def piece(cut: Column) -> Column:
@@ -153,14 +153,11 @@ def redact(docs: DataFrame, doc: str = "doc_id", text: str = "text", mask: str =
         kept = F.substring(F.col(text), cut["done"] + 1, cut["start"] - cut["done"])
         return F.when(cut["start"] >= cut["done"], F.concat(kept, F.lit(mask))).otherwise(F.lit(""))
 
-    rest = F.substring(F.col(text), F.col("_last") + 1, F.length(text))
-    masked = F.concat(F.array_join(F.transform("_cuts", piece), ""), rest)
-    keyed = docs.withColumn("text_key", text_key(F.col(text)))
-    return (
-        attach(keyed, cuts, doc, "text_key")
-        .withColumn(text, F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(masked))
-        .select(*docs.columns)
-    )
+    rest = F.substring(F.col(text), F.col("last") + 1, F.length(text))
+    masked = F.concat(F.array_join(F.transform("cuts", piece), ""), rest)
+    keyed = docs.select(doc, text, text_key(F.col(text)).alias("text_key"), F.struct("*").alias("row"))
+    new = F.when(F.col("cuts").isNull(), F.col(text)).otherwise(masked)
+    return attach(keyed, cuts, doc, "text_key").select(F.col("row").withField(text, new).alias("row")).select("row.*")
 
 
 def secret_scan_job(spark: SparkSession, sf_dir: str) -> DataFrame:

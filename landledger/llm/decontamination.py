@@ -127,9 +127,9 @@ def find_passages(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; other columns as they were."""
-    found = find_passages(docs, benchmark, doc, text).select(doc, "text_key", F.lit(True).alias("_contaminated"))
-    keyed = docs.withColumn("text_key", text_key(F.col(text)))
-    return attach(keyed, found, doc, "text_key").where(F.col("_contaminated").isNull()).select(*docs.columns)
+    found = find_passages(docs, benchmark, doc, text).select(doc, "text_key", F.lit(True).alias("hit"))
+    keyed = docs.select(doc, text_key(F.col(text)).alias("text_key"), F.struct("*").alias("row"))
+    return attach(keyed, found, doc, "text_key").where(F.col("hit").isNull()).select("row.*")
 
 
 def benchmark_overlap_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -330,9 +330,16 @@ def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def without_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest identifier."""
-    gone = near_duplicates(docs, doc, text).where(F.col(doc) != F.col("class_id")).select(doc).distinct()
-    return docs.join(gone, doc, "left_anti")
+    """``docs`` with one document of each class: the one with the smallest identifier.
+
+    Of rows that repeat an identifier and text one stays.  Rows with a null identifier all stay.
+    """
+    known = staged(near_duplicates(docs, doc, text), "near_duplicates")
+    gone = known.where(F.col(doc) != F.col("class_id")).select(doc).distinct()
+    repeated = staged(known.groupBy(doc).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(doc), "near_duplicates")
+    left = docs.join(gone, doc, "left_anti")
+    once = left.join(repeated, doc, "left_semi").dropDuplicates([doc, text])
+    return left.join(repeated, doc, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
