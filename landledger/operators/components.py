@@ -3,9 +3,9 @@
 The alternating large-star / small-star method (Kiveris et al., "Connected Components in
 MapReduce and Beyond", SoCC 2014) rewires the graph each round so that every node ends up
 linked straight to the smallest node of its component.  A round is two ``min`` aggregates
-(map-side combined) and two joins of edges against one row per node, so a node holding a
-third of all edges is split by adaptive skew handling rather than gathered into one task.
-No neighbour list is ever collected.
+(map-side combined) and two joins of edges against one row per node.  The aggregate is dealt
+out anew before it is joined: only then does adaptive skew handling split a node that holds
+a third of all edges.  No neighbour list is ever collected.
 
 Each round's edges are written as Parquet under the session's checkpoint folder and read
 back, which cuts the lineage: a lost executor recomputes at most one round.  The input
@@ -30,21 +30,28 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
+def _smallest(edges: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """``node`` and ``m``, its smallest neighbour.
+
+    Joined straight away, the aggregate would keep its partitioning, and Spark splits a hot
+    partition only where both sides of a join are shuffled for it.
+    """
+    return edges.groupBy(node).agg(F.min(neighbour).alias("m")).repartition(F.xxhash64(node))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its closed neighbourhood."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("m")
-    )
+    smallest = _smallest(both, "u", "v").select("u", F.least("u", "m").alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
     return _canonical(larger.join(smallest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = _smallest(edges, "hi", "lo")
     moved = edges.join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return _canonical(moved.unionByName(smallest.select("hi", F.col("m").alias("lo"))))
 
@@ -66,9 +73,7 @@ def _delete(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node named by an edge; component = smallest node id.
 
     Nodes must be non-null integers.  Nodes without edges are not listed.
@@ -81,19 +86,14 @@ def connected_components(
         F.col("hi").isNotNull() & F.col("lo").isNotNull()
     )).write.parquet(previous_path)
     current = spark.read.parquet(previous_path)
-    if _is_star_forest(current):
-        max_rounds = 0
-    for round_no in range(max_rounds):
+    round_no = 0
+    while not _is_star_forest(current):
         path = f"{folder}/round={round_no}"
         _small_star(_large_star(current)).write.parquet(path)
         current = spark.read.parquet(path)
         _delete(spark, previous_path)
         previous_path = path
-        if _is_star_forest(current):
-            break
-    else:
-        if max_rounds:
-            raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+        round_no += 1
     centres = current.select(F.col("lo").alias("node")).distinct().select("node", F.col("node").alias("component"))
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return leaves.unionByName(centres)
