@@ -4,43 +4,54 @@ Both are plain Structured Streaming aggregations in complete mode, keyed by a da
 month, so their result tables stay small whatever the stream's size.  Late and
 out-of-order rows count in the day or month of their own event time: there is no
 watermark, because dropping late rows would change closed figures.  Each epoch's result
-is written into a new folder; the latest committed epoch is the current result.
+is written into a new folder; the latest epoch in the log is the current result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landledger.session import new_checkpoint_dir, new_run_dir
 from landledger.sources.tables import SCHEMAS
+from landledger.streaming.register import consume, read_if_there
 
 LATE_AFTER_DAYS = 90
 
 
+EPOCH_LOG = "epoch long, attempt string"
+
+
+def _epochs(spark: SparkSession, path: str) -> DataFrame:
+    log = read_if_there(spark, f"{path}/log")
+    return log if log is not None else spark.createDataFrame([], EPOCH_LOG)
+
+
 def _epoch_sink(path: str):
+    """Writes each epoch's result as an attempt that counts once the log names it.
+
+    What a crash leaves half-written is never named, so the epoch can be written again.
+    """
+
     def write(result: DataFrame, epoch_id: int) -> None:
-        target = f"{path}/epoch={epoch_id:012d}"
         spark = result.sparkSession
-        try:
-            spark.read.parquet(target)
+        if _epochs(spark, path).where(F.col("epoch") == epoch_id).count():
+            consume(result)
             return
-        except Exception:
-            pass
-        result.write.mode("errorifexists").parquet(target)
+        attempt = uuid.uuid4().hex
+        result.write.parquet(f"{path}/results/{attempt}")
+        spark.createDataFrame([(epoch_id, attempt)], EPOCH_LOG).coalesce(1).write.mode("append").parquet(f"{path}/log")
 
     return write
 
 
 def latest_epoch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The result of the latest committed epoch (a small table)."""
-    try:
-        raw = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    last = raw.agg(F.max("epoch").alias("epoch"))
-    return raw.join(last, "epoch", "left_semi").drop("epoch")
+    last = _epochs(spark, path).agg(F.max_by("attempt", "epoch").alias("attempt")).first()["attempt"]
+    return spark.read.schema(schema).parquet(f"{path}/results/{last}") if last else spark.createDataFrame([], schema)
 
 
 def _source(spark: SparkSession, source_dir: str, table: str, file_filter: str | None, max_files: int | None) -> DataFrame:

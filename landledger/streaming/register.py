@@ -9,8 +9,7 @@ id, as an instead-of-insert rule would: the insert table itself is only read.
   id of the batches with a **smaller** batch id, taken from a small batch log (one row per
   batch), so the work per batch is proportional to the batch.
 * A batch writes its rows into ``batch_id=<n>/attempt=<uuid>`` and then one log row; only
-  attempts named in the log count.  A replayed batch that is already logged writes nothing,
-  and an unlogged attempt left by a crash is ignored, so nothing is deleted or rewritten.
+  attempts named in the log count.  A replayed batch that is already logged is only read, and an unlogged attempt left by a crash is ignored, so nothing is deleted or rewritten.
 """
 
 from __future__ import annotations
@@ -22,18 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landledger.operators.numbering import OrderKey, number_rows
-from landledger.session import new_checkpoint_dir, new_run_dir
+from landledger.session import new_checkpoint_dir, new_run_dir, staged
 from landledger.sources.tables import SCHEMAS
 
 ROW_KEYS = ["statement_id", "inserted_at", "global_id", "right_type"]
 LOG_SCHEMA = "batch_id long, attempt string, rows long, max_id long"
 
 
+def consume(batch: DataFrame) -> None:
+    """Read a batch to its end without using it, so that the stream commits its state for it."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def _log_path(register_path: str) -> str:
     return f"{register_path}/_batch_log"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as exc:
@@ -43,13 +47,13 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def batch_log(spark: SparkSession, register_path: str) -> DataFrame:
-    log = _read(spark, _log_path(register_path))
+    log = read_if_there(spark, _log_path(register_path))
     return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
 
 
 def read_register(spark: SparkSession, register_path: str) -> DataFrame | None:
     """The committed register: for each logged batch, the attempt its log row names."""
-    raw = _read(spark, register_path)
+    raw = read_if_there(spark, register_path)
     if raw is None:
         return None
     committed = batch_log(spark, register_path).select("batch_id", "attempt")
@@ -58,11 +62,16 @@ def read_register(spark: SparkSession, register_path: str) -> DataFrame | None:
 
 def register_batch(spark: SparkSession, batch: DataFrame, batch_id: int, register_path: str) -> None:
     """Append one micro-batch of new distinct rows; calling it again for a logged batch does nothing."""
-    log = batch_log(spark, register_path).collect()
-    if any(r["batch_id"] == batch_id for r in log):
+    seen = batch_log(spark, register_path).agg(
+        F.count_if(F.col("batch_id") == batch_id).alias("logged"),
+        F.coalesce(F.max(F.when(F.col("batch_id") < batch_id, F.col("max_id"))), F.lit(0)).alias("last_id"),
+    ).first()
+    if seen["logged"]:
+        consume(batch)
         return
-    last_id = max([r["max_id"] for r in log if r["batch_id"] < batch_id] or [0])
-    rows = batch.select(*ROW_KEYS).dropDuplicates(ROW_KEYS)
+    last_id = seen["last_id"]
+    # Written once: numbering reads its input several times, which would recompute the stream's state.
+    rows = staged(batch.select(*ROW_KEYS).dropDuplicates(ROW_KEYS), "lease_register_batch")
     numbered = number_rows(
         rows,
         [OrderKey("statement_id"), OrderKey("global_id"), OrderKey("right_type"), OrderKey("inserted_at")],
@@ -75,7 +84,7 @@ def register_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registe
         F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"),
     )
     out.write.mode("append").partitionBy("batch_id", "attempt").parquet(register_path)
-    written = _read(spark, f"{register_path}/batch_id={batch_id}/attempt={attempt}")
+    written = read_if_there(spark, f"{register_path}/batch_id={batch_id}/attempt={attempt}")
     n = written.count() if written is not None else 0
     entry = spark.createDataFrame([(batch_id, attempt, n, last_id + n)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(register_path))

@@ -61,6 +61,35 @@ def test_register_restart_and_replay(spark, sf0001):
     assert before == after
 
 
+def _forget_last_commit(checkpoint: str) -> None:
+    """Leave the checkpoint as a crash does that comes after a batch's output and before its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_register_restarts_after_a_crash_before_the_commit(spark, sf0001):
+    inbox = _split_inserts(sf0001)
+    out = tempfile.mkdtemp(prefix="reg-", dir="/tmp")
+    for _ in range(2):
+        R.start_register_stream(spark, inbox, f"{out}/register", f"{out}/ck", max_files_per_trigger=2).awaitTermination()
+        reg = R.lease_register(spark, f"{out}/register")
+        _ids_ok(reg)
+        assert_same_rows(reg, sf0001, A.LEASE_REGISTER_SQL)
+        _forget_last_commit(f"{out}/ck")
+
+
+def test_monthly_totals_restart_after_crashes(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="agg-", dir="/tmp")
+    os.makedirs(f"{out}/monthly/results/unfinished/_temporary")  # what a task that died leaves
+    for _ in range(2):
+        totals = A.payment_monthly_totals(spark, sf0001, out, f"{out}/ck", file_filter="payments.parquet")
+        assert_same_rows(totals, sf0001, A.PAYMENT_MONTHLY_TOTALS_SQL)
+        _forget_last_commit(f"{out}/ck")
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_streaming_aggregates_match_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
