@@ -2,10 +2,8 @@
 
 The counts are aggregated first (a partial aggregate, so a key holding a third of all rows
 is combined map-side) and written once, so the input is scanned once however many
-branches read the counts.  Only then is the table densified: the product of the observed
-level values is built from a one-row table of small value arrays, checked against a cell
-limit, and left-joined to the counts.  Margins are sums over the dense table, which is
-bounded by that limit.
+branches read the counts.  Only then is the table densified: the product of the distinct
+level values is left-joined to the counts.  Margins are sums over the dense table.
 """
 
 from __future__ import annotations
@@ -19,44 +17,31 @@ ROW_TOTAL = "Yatay Toplam"
 COLUMN_TOTAL = "Dikey Toplam"
 
 
+def count_cells(df: DataFrame, row: str, levels: list[str], count_name: str) -> DataFrame:
+    """Rows per observed cell, written once for the branches that read it."""
+    return staged(df.groupBy(row, *levels).agg(F.count(F.lit(1)).alias(count_name)), "crosstab")
+
+
 def crosstab(
-    df: DataFrame,
-    row: str,
-    levels: list[str],
-    count_name: str,
-    allowed: dict[str, list[str]] | None = None,
-    max_cells: int = 2_000_000,
+    cells: DataFrame, row: str, levels: list[str], count_name: str, allowed: dict[str, list[str]] | None = None
 ) -> DataFrame:
-    """Count rows per (row label, level cell) over the product of observed level values.
+    """``cells`` with zeros for every combination of observed values that has no rows.
 
     ``allowed`` restricts a level's domain (after the domains are observed over all rows),
     so a row label whose rows all fall outside it still gets a row of zeros.
     """
+    product = cells.select(row).where(F.col(row).isNotNull()).distinct()
+    for level in levels:
+        values = cells.select(level).where(F.col(level).isNotNull()).distinct()
+        if level in (allowed or {}):
+            values = values.where(F.col(level).isin(allowed[level]))
+        product = product.crossJoin(values)  # the table that is asked for has a line for each combination
     keys = [row, *levels]
-    cells = staged(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)), "crosstab")
-    domains = cells.agg(*[F.array_sort(F.collect_set(k)).alias(k) for k in keys])
-    for level, values in (allowed or {}).items():
-        domains = domains.withColumn(level, F.filter(F.col(level), _member_of(values)))
-    size = F.lit(1).cast("long")
-    for k in keys:
-        size = size * F.size(k).cast("long")
-    checked = domains.withColumn(
-        row,
-        F.when(size > F.lit(max_cells), F.raise_error(F.lit(f"crosstab exceeds {max_cells} cells")))
-        .otherwise(F.col(row)),
-    )
-    product = checked
-    for k in keys:
-        product = product.select(*[F.explode(k).alias(k) if c == k else F.col(c) for c in product.columns])
     return product.join(cells, keys, "left").select(
         *keys, F.coalesce(F.col(count_name), F.lit(0).cast("long")).alias(count_name)
     )
 
 
-def _member_of(values: list[str]):
-    return lambda v: v.isin(values)
-
-
 def add_margins(
     dense: DataFrame,
     row: str,
@@ -64,9 +49,16 @@ def add_margins(
     measure: str,
     row_total: str = ROW_TOTAL,
     column_total: str = COLUMN_TOTAL,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
-    """Row totals (levels labelled ``row_total``), column totals and their corner."""
+    """Row totals (levels labelled ``row_total``), column totals and their corner.
+
+    ``labels`` are the row labels that get a total; those of ``dense`` when not given, which
+    has none when a level has no values at all.
+    """
     per_row = dense.groupBy(row).agg(F.sum(measure).alias(measure))
+    if labels is not None:
+        per_row = labels.join(per_row, row, "left")
     per_cell = dense.groupBy(*levels).agg(F.sum(measure).alias(measure))
     corner = dense.agg(F.sum(measure).alias(measure))
     zero = F.lit(0).cast("long")
@@ -107,10 +99,10 @@ def crosstab_report(
     count_name: str,
     pinned: str | None = None,
     allowed: dict[str, list[str]] | None = None,
-    max_cells: int = 2_000_000,
 ) -> DataFrame:
     """Dense crosstab with margins and a ``position`` per row label, in long form."""
-    dense = crosstab(df, row, levels, count_name, allowed, max_cells)
-    table = add_margins(dense, row, levels, count_name)
+    cells = count_cells(df, row, levels, count_name)
+    labels = cells.select(row).where(F.col(row).isNotNull()).distinct()
+    table = add_margins(crosstab(cells, row, levels, count_name, allowed), row, levels, count_name, labels=labels)
     positions = row_positions(table, row, pinned)
     return table.join(positions, row).select("position", row, *levels, count_name)

@@ -16,17 +16,17 @@ def distinct_in_order(df: DataFrame, column: str, order_by: str = "row_id") -> D
 
 
 def section_letters(n: Column) -> Column:
-    """Spreadsheet-style letters for a 1-based rank: A..Z, AA..ZZ, AAA..ZZZ."""
-    k = n.cast("long")
+    """Spreadsheet-style letters for a 1-based rank: A..Z, AA..ZZ, AAA and so on."""
+    start = F.struct(n.cast("long").alias("rest"), F.lit("").alias("text"))
 
-    def letter(v: Column) -> Column:
-        return F.char(v + F.lit(64))
+    def prepend(done: Column, _: Column) -> Column:
+        before = done["rest"] - 1
+        letter = F.char(before % 26 + F.ascii(F.lit("A")))
+        longer = F.struct(F.floor(before / 26).alias("rest"), F.concat(letter, done["text"]).alias("text"))
+        return F.when(done["rest"] > 0, longer).otherwise(done)
 
-    one = letter(k)
-    two = F.concat(letter(F.floor((k - 1) / 26)), letter((k - 1) % 26 + 1))
-    m = k - 703
-    three = F.concat(letter(F.floor(m / 676) + 1), letter(F.floor(m / 26) % 26 + 1), letter(m % 26 + 1))
-    return F.when(k <= 26, one).when(k <= 702, two).otherwise(three)
+    # 14 letters number more sections than a bigint can count.
+    return F.aggregate(F.sequence(F.lit(1), F.lit(14)), start, prepend, lambda done: done["text"])
 
 
 def letter_sections(df: DataFrame, column: str, order_by: str = "row_id") -> DataFrame:

@@ -20,6 +20,7 @@ from landledger.functions.formats import (
 from landledger.operators.crosstab import crosstab_report
 from landledger.operators.numbering import OrderKey, number_rows
 from landledger.plans.parcels import HOME_OWNER
+from landledger.session import new_run_dir
 from landledger.sources.tables import read_table
 
 # Display labels of the matrix levels: permit and occupancy states, and the two site zones.
@@ -109,13 +110,11 @@ def permit_date_quality(buildings: DataFrame) -> DataFrame:
 
 
 def write_typed_buildings(spark: SparkSession, buildings: DataFrame, path: str) -> dict:
-    """Write the typed building table (``permit_on`` replacing the text) and count bad dates."""
-    typed = typed_buildings(buildings)
-    cols = [c if c != "permit_date" else "permit_on" for c in buildings.columns]
-    typed.select(*cols).write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    invalid = typed.where(F.col("permit_state") == "invalid").count()
-    return {"path": path, "rows": written.count(), "invalid_permit_dates": invalid}
+    """Write the building table with typed permit dates beside the text, and count the bad ones."""
+    typed_buildings(buildings).write.mode("errorifexists").parquet(path)
+    bad = F.count_if(F.col("permit_state") == "invalid")
+    counts = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"), bad.alias("bad")).first()
+    return {"path": path, "rows": counts["rows"], "invalid_permit_dates": counts["bad"]}
 
 
 def building_status_matrix_job(spark: SparkSession, data_dir: str, home_owner: str | None = HOME_OWNER) -> DataFrame:
@@ -127,7 +126,13 @@ def building_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buildings_typed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buildings_typed_load(read_table(spark, data_dir, "buildings", columns=["permit_date"]))
+    """Write the typed building table and a report beside it, and return the parsed permit dates."""
+    run = new_run_dir(spark, "buildings_typed_load")
+    report = write_typed_buildings(spark, read_table(spark, data_dir, "buildings"), f"{run}/buildings")
+    spark.createDataFrame([report], "path string, rows long, invalid_permit_dates long").write.parquet(f"{run}/report")
+    return spark.read.parquet(f"{run}/buildings").select(
+        "row_id", F.col("permit_date").alias("permit_date_raw"), "permit_on", "permit_state"
+    )
 
 
 def permit_date_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

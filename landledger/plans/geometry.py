@@ -68,8 +68,8 @@ def latest_backup(backup: DataFrame) -> DataFrame:
     )
 
 
-def geometry_restore_from_backup(features: DataFrame, backup: DataFrame) -> DataFrame:
-    """Overwrite shapes that have a backup; other rows unchanged, none added.
+def restored_features(features: DataFrame, backup: DataFrame) -> DataFrame:
+    """``features`` with the shapes that have a backup overwritten, and ``restored``; no rows added.
 
     A match flag, not ``coalesce``, decides, so a null backup shape does overwrite.
     """
@@ -77,19 +77,20 @@ def geometry_restore_from_backup(features: DataFrame, backup: DataFrame) -> Data
     joined = features.join(chosen, features["global_id"] == chosen["_key"], "left")
     restored = F.coalesce(F.col("_matched"), F.lit(False))
     return joined.select(
-        "row_id", "global_id",
+        *[features[c] for c in features.columns if c != "shape"],
         F.when(restored, F.col("_backup_shape")).otherwise(F.col("shape")).cast(SHAPE).alias("shape"),
         restored.alias("restored"),
     )
 
 
+def geometry_restore_from_backup(features: DataFrame, backup: DataFrame) -> DataFrame:
+    return restored_features(features, backup).select("row_id", "global_id", "shape", "restored")
+
+
 def write_restored_features(features: DataFrame, backup: DataFrame, path: str) -> dict:
     """Write the restored feature table and report restored features and unmatched backups."""
-    restored = geometry_restore_from_backup(features, backup)
-    keep = [c for c in features.columns if c != "shape"]
-    out = features.select(*keep).join(restored.select("row_id", "shape", "restored"), "row_id")
-    out.write.mode("errorifexists").parquet(path)
-    written = out.sparkSession.read.parquet(path)
+    restored_features(features, backup).write.mode("errorifexists").parquet(path)
+    written = features.sparkSession.read.parquet(path)
     stats = written.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("restored"), 1)).alias("restored")).first()
     unmatched = backup_coverage(features, backup).where(F.col("category") == "backups_unmatched").first()["count"]
     return {"path": path, "rows": stats["rows"], "features_restored": stats["restored"], "backups_unmatched": unmatched}
@@ -197,7 +198,7 @@ def reproject_workspace(
             rows = spark.read.parquet(path).count()
             return (layer, rows, "ok", None)
         except Exception as exc:
-            return (layer, 0, "failed", str(exc).splitlines()[0][:500])
+            return (layer, 0, "failed", str(exc))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, layers))
@@ -207,7 +208,9 @@ def reproject_workspace(
 
 
 def _safe_name(layer: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in layer)
+    """A folder name that no other layer shares: ``_`` is doubled, other signs become ``_<hex>_``."""
+    signs = {"_": "__", **{ch: f"_{ord(ch):x}_" for ch in layer if not (ch.isalnum() or ch in "._-")}}
+    return "".join(signs.get(ch, ch) for ch in layer)
 
 
 def _features(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -227,10 +230,13 @@ def multipart_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geometry_restore_from_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geometry_restore_from_backup(
-        _features(spark, data_dir, ["global_id", "shape"]),
-        read_table(spark, data_dir, "feature_backup", columns=["global_id_backup", "shape"]),
+    """Write the updated feature table and a report beside it, and return every feature's new shape."""
+    run = new_run_dir(spark, "geometry_restore")
+    report = write_restored_features(_features(spark, data_dir), read_table(spark, data_dir, "feature_backup"), f"{run}/features")
+    spark.createDataFrame([report], "path string, rows long, features_restored long, backups_unmatched long").write.parquet(
+        f"{run}/report"
     )
+    return spark.read.parquet(f"{run}/features").select("row_id", "global_id", "shape", "restored")
 
 
 def features_to_lon_lat_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from landledger.sources.tables import MONEY, read_table
 TOTAL = "Total"
 
 
-def parcel_tax_matrix(parcel_tax: DataFrame, count_nulls: bool = True, max_cells: int = 1_000_000) -> DataFrame:
+def parcel_tax_matrix(parcel_tax: DataFrame, count_nulls: bool = True) -> DataFrame:
     """Long-form matrix: (district, measure, tax_status, value) with "Total" margins.
 
     ``count_nulls=False`` counts only rows with a share area.
@@ -33,17 +33,8 @@ def parcel_tax_matrix(parcel_tax: DataFrame, count_nulls: bool = True, max_cells
         ),
         "parcel_tax_matrix",
     )
-    domains = cells.agg(F.collect_set("district").alias("district"), F.collect_set("tax_status").alias("tax_status"))
-    domains = domains.withColumn(
-        "district",
-        F.when(
-            F.size("district").cast("long") * F.size("tax_status").cast("long") > F.lit(max_cells),
-            F.raise_error(F.lit(f"parcel tax matrix exceeds {max_cells} cells")),
-        ).otherwise(F.col("district")),
-    )
-    product = domains.select(F.explode("district").alias("district"), "tax_status").select(
-        "district", F.explode("tax_status").alias("tax_status")
-    )
+    # The matrix has a line for each district and status, whether or not they meet.
+    product = cells.select("district").distinct().crossJoin(cells.select("tax_status").distinct())
     zero = F.lit(0).cast(MONEY)
     dense = product.join(cells, ["district", "tax_status"], "left").select(
         "district", "tax_status", F.coalesce("count", zero).alias("count"), F.coalesce("area", zero).alias("area")

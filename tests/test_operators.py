@@ -143,8 +143,20 @@ def test_clerk_dates(spark):
 
 
 def test_section_letters(spark):
-    df = spark.createDataFrame([(1,), (26,), (27,), (52,), (53,), (702,), (703,)], "n long")
-    assert [r.l for r in df.select(section_letters(F.col("n")).alias("l")).collect()] == ["A", "Z", "AA", "AZ", "BA", "ZZ", "AAA"]
+    expected = {1: "A", 26: "Z", 27: "AA", 52: "AZ", 53: "BA", 702: "ZZ", 703: "AAA", 18_278: "ZZZ", 18_279: "AAAA"}
+    df = spark.createDataFrame([(n,) for n in expected], "n long")
+    assert {r.n: r.l for r in df.select("n", section_letters(F.col("n")).alias("l")).collect()} == expected
+
+
+def test_crosstab_keeps_owners_when_a_level_has_no_values(spark):
+    df = spark.createDataFrame([("A", None), ("B", None), ("B", None)], "o string, level string")
+    table = {(r.o, r.level): r.n for r in crosstab_report(df, "o", ["level"], "n").collect()}
+    assert table == {("A", "Yatay Toplam"): 0, ("B", "Yatay Toplam"): 0, ("Dikey Toplam", "Yatay Toplam"): 0}
+
+
+def test_crosstab_has_no_size_limit(spark):
+    df = spark.range(1500).select(F.col("id").cast("string").alias("o"), (F.col("id") * 2).cast("string").alias("level"))
+    assert crosstab_report(df, "o", ["level"], "n").count() == 1501 * 1501
 
 
 def test_calculate_field_both_paths(spark):

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from landledger.plans import exports, geometry, leases, reports
+from landledger.plans import buildings, exports, geometry, leases, reports
 from landledger.session import OUTPUT_CONF
 
 
@@ -49,6 +49,32 @@ def test_distinct_counterparties_within_five_percent(spark, request, folder):
         assert abs(got[t][1] - k) <= 0.05 * k
 
 
+def test_layers_with_similar_names_are_written_apart(spark, sf001, tmp_path):
+    features = spark.read.parquet(f"{sf001}/layer_features.parquet").limit(3)
+    named = [features.withColumn("layer", F.lit(name)) for name in ("A b", "A_b", "A_b")]
+    status = geometry.reproject_workspace(spark, named[0].limit(1).unionByName(named[1].limit(2)), str(tmp_path))
+    assert {r["layer"]: r["row_count"] for r in status.collect()} == {"A b": 1, "A_b": 2}
+
+
+def test_typed_buildings_and_restored_features_are_written_with_a_report(spark, sf001):
+    typed = buildings.buildings_typed_load_job(spark, sf001)
+    run = sorted(glob.glob(_local(spark, "buildings_typed_load/*")))[-1]
+    report = spark.read.parquet(f"{run}/report").first()
+    assert report["rows"] == typed.count() == spark.read.parquet(f"{run}/buildings").count()
+    assert report["invalid_permit_dates"] == typed.where("permit_state = 'invalid'").count() > 0
+    restored = geometry.geometry_restore_from_backup_job(spark, sf001)
+    run = sorted(glob.glob(_local(spark, "geometry_restore/*")))[-1]
+    report = spark.read.parquet(f"{run}/report").first()
+    written = spark.read.parquet(f"{run}/features")
+    assert {"layer", "edited_at"} <= set(written.columns)
+    assert report["features_restored"] == restored.where("restored").count() > 0
+    unknown = duckdb.execute(
+        f"SELECT count(*) FROM '{sf001}/feature_backup.parquet' WHERE global_id_backup NOT IN "
+        f"(SELECT global_id FROM '{sf001}/layer_features.parquet')"
+    ).fetchall()[0][0]
+    assert report["backups_unmatched"] == unknown
+
+
 def test_workspace_reprojection_writes_each_layer(spark, sf001):
     status = {r.layer: r for r in geometry.workspace_reprojection_job(spark, sf001).collect()}
     counts = dict(duckdb.sql(f"SELECT layer, count(*) FROM '{sf001}/layer_features.parquet' GROUP BY 1").fetchall())
