@@ -337,7 +337,9 @@ def without_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "t
     known = staged(near_duplicates(docs, doc, text), "near_duplicates")
     gone = known.where(F.col(doc) != F.col("class_id")).select(doc).distinct()
     repeated = staged(known.groupBy(doc).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(doc), "near_duplicates")
-    left = docs.join(gone, doc, "left_anti")
+    left = docs.join(gone, doc, "left_anti").select(*docs.columns)
+    if repeated.isEmpty():  # saves shuffling the texts again
+        return left
     once = left.join(repeated, doc, "left_semi").dropDuplicates([doc, text])
     return left.join(repeated, doc, "left_anti").unionByName(once).select(*docs.columns)
 
