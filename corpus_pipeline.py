@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.llm import credentials, decontamination, near_duplicates, packing, quality_rules
+from landledger.llm.columns import attach, text_key
 from landledger.session import staged
 from landledger.sources.tables import table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    rows = docs.select("text", "lang", "source", F.struct("*").alias("row"))
-    return quality_rules.judge(quality_rules.measure(rows)).where("kept").select("row.*")
+    """Drop the documents that the quality rules reject.
+
+    The measures are written once, without texts: read from the texts each time, they would be
+    computed again for every fence and verdict.
+    """
+    keys = ["doc_id", "text_key"]
+    keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text", "lang", "source")
+    measured = staged(quality_rules.measure(keyed).select(*keys, "lang", "source", "measured"), "corpus_pipeline")
+    good = quality_rules.judge(measured).where("kept").select(*keys).distinct().withColumn("good", F.lit(True))
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.struct("*").alias("row"))
+    return attach(rows, good, *keys).where("good").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
