@@ -21,8 +21,7 @@ def snapshot_layers(
 ) -> DataFrame:
     """One-way copy of the chosen layers, each feature carrying its attachments.
 
-    Attachments are grouped per feature (a feature's own attachments, a bounded group)
-    and left-joined, so features without any keep an empty list.  The copy is written
+    Attachments are grouped per feature and left-joined, so features without any keep an empty list.  The copy is written
     once, partitioned by layer, and never synchronised back.  Returns per layer the
     features and attachments copied.
     """
@@ -56,4 +55,5 @@ def dxf_export_job(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 def layer_snapshot_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     out_dir = new_run_dir(spark, "layer_snapshot", out_root)
-    return snapshot_layers(spark, read_table(spark, data_dir, "layer_features"), None, out_dir)
+    features, attachments = read_table(spark, data_dir, "layer_features"), read_table(spark, data_dir, "attachments")
+    return snapshot_layers(spark, features, None, out_dir, attachments)

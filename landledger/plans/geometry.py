@@ -207,6 +207,36 @@ def reproject_workspace(
     return spark.read.parquet(f"{out_dir}/status")
 
 
+def migrated_features(features: DataFrame, backup: DataFrame) -> DataFrame:
+    """Every feature in the target system: its latest backup's shape if it has one, else its own moved.
+
+    ``bad_rings`` counts the open or too short rings and the parts without rings of polygons.
+    """
+    moved = restored_features(reprojected(features), backup)
+    is_polygon = F.coalesce(F.col("shape.kind") == POLYGON, F.lit(False))
+    bad_rings = F.when(is_polygon, F.coalesce(G.bad_ring_count(F.col("shape"), 4), F.lit(0))).otherwise(0).cast("long")
+    return moved.select(
+        "row_id", "global_id", "layer", "shape", F.when(F.col("restored"), "backup").otherwise("moved").alias("origin"),
+        bad_rings.alias("bad_rings"),
+    )
+
+
+def migrate_layers(features: DataFrame, backup: DataFrame, out_dir: str) -> DataFrame:
+    """Write the migrated features, a table for each layer, with a list of broken shapes and a report.
+
+    One job writes all layers in one pass over the features, and publishes them when it succeeds.
+    """
+    spark = features.sparkSession
+    labelled = define_crs(migrated_features(features, backup), "shape", G.ED50_TM36)
+    labelled.withColumn("layer_name", F.col("layer")).write.partitionBy("layer_name").parquet(f"{out_dir}/layers")
+    written = spark.read.schema(labelled.schema).parquet(f"{out_dir}/layers")
+    written.where("bad_rings > 0").select("row_id", "global_id", "layer", "bad_rings").write.parquet(f"{out_dir}/bad_rings")
+    restored = written.where("origin = 'backup'").agg(F.lit("features_restored").alias("category"), F.count(F.lit(1)).alias("count"))
+    unmatched = backup_coverage(features, backup).where("category = 'backups_unmatched'")
+    restored.unionByName(unmatched).write.parquet(f"{out_dir}/report")
+    return written
+
+
 def _safe_name(layer: str) -> str:
     """A folder name that no other layer shares: ``_`` is doubled, other signs become ``_<hex>_``."""
     signs = {"_": "__", **{ch: f"_{ord(ch):x}_" for ch in layer if not (ch.isalnum() or ch in "._-")}}
@@ -269,6 +299,12 @@ def workspace_reprojection_job(spark: SparkSession, data_dir: str, out_root: str
     return reproject_workspace(spark, _features(spark, data_dir), run)
 
 
+def layer_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _features(spark, data_dir, ["global_id", "layer", "shape"])
+    backup = read_table(spark, data_dir, "feature_backup", columns=["global_id_backup", "shape"])
+    return migrate_layers(features, backup, new_run_dir(spark, "layer_migration"))
+
+
 # DuckDB statement of the reprojected points, for tests.
 REPROJECT_POINT_FEATURES_SQL = """
 SELECT row_id, global_id, shape.parts[1][1][1].x - 12000000 AS x, shape.parts[1][1][1].y AS y

@@ -85,6 +85,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "feature_backup": _schema(
         ("row_id", L), ("global_id_backup", S), ("shape", SHAPE), ("backed_up_at", TS),
     ),
+    "attachments": _schema(("row_id", L), ("global_id", S), ("name", S), ("content", T.BinaryType())),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
 }
 

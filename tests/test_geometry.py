@@ -1,4 +1,5 @@
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,3 +193,36 @@ def test_tm_round_trip(spark, sf001):
             for ring, bring in zip(part, bpart):
                 for v, b in zip(ring, bring):
                     assert abs(v["x"] - b["x"]) < 1e-3 and abs(v["y"] - b["y"]) < 1e-3
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_layer_migration(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    features, backup = read_table(spark, d, "layer_features"), read_table(spark, d, "feature_backup")
+    out = tempfile.mkdtemp(prefix="migration-", dir="/tmp")
+    got = {r.row_id: r for r in P.migrate_layers(features, backup, out).collect()}
+    latest = {}
+    for b in backup.orderBy("row_id").collect():
+        latest[b.global_id_backup] = b.shape
+    rows = features.collect()
+    assert len(got) == len(rows)
+    for f in rows:
+        new = got[f.row_id]
+        assert (new.global_id, new.layer) == (f.global_id, f.layer)
+        assert new.origin == ("backup" if f.global_id in latest else "moved")
+        if f.global_id in latest:
+            assert new.shape == latest[f.global_id]
+        elif f.shape is None or f.shape.parts is None:
+            assert new.shape == f.shape
+        else:
+            assert new.shape.kind == f.shape.kind
+            moved = [[[(v.x - 12_000_000, v.y) for v in ring] for ring in part] for part in f.shape.parts]
+            assert [[[(v.x, v.y) for v in ring] for ring in part] for part in new.shape.parts] == moved
+        bad = 0
+        if new.shape is not None and new.shape.kind == "polygon":
+            for part in new.shape.parts or []:
+                bad += sum(len(ring) < 4 or ring[0] != ring[-1] for ring in part) if part else 1
+        assert new.bad_rings == bad
+    report = {r["category"]: r["count"] for r in spark.read.parquet(f"{out}/report").collect()}
+    assert report["features_restored"] == sum(r.origin == "backup" for r in got.values())
+    assert spark.read.parquet(f"{out}/bad_rings").count() == sum(r.bad_rings > 0 for r in got.values())

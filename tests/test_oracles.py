@@ -2,7 +2,7 @@
 
 import pytest
 
-from landledger.plans import building_tax, buildings, custom, lawsuits, leases, parcel_tax, parcels, registry
+from landledger.plans import accounts, building_tax, buildings, custom, dossiers, lawsuits, leases, parcel_tax, parcels, registry
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -23,6 +23,8 @@ CASES = {
     "lawsuit_claims_by_block": (lawsuits.lawsuit_claims_by_block_job, lawsuits.LAWSUIT_CLAIMS_BY_BLOCK_SQL),
     "latest_payment_per_lease": (leases.latest_payment_per_lease_job, leases.LATEST_PAYMENT_PER_LEASE_SQL),
     "lease_last_payment": (leases.lease_last_payment_job, leases.LEASE_LAST_PAYMENT_SQL),
+    "lease_year_accounts": (accounts.lease_year_accounts_job, accounts.LEASE_YEAR_ACCOUNTS_SQL),
+    "parcel_dossier": (dossiers.parcel_dossier_job, dossiers.PARCEL_DOSSIER_SQL),
     "unpaid_leases": (leases.unpaid_leases_job, leases.UNPAID_LEASES_SQL),
     "orphan_payments": (leases.orphan_payments_job, leases.ORPHAN_PAYMENTS_SQL),
     "duplicate_payments": (leases.duplicate_payments_job, leases.DUPLICATE_PAYMENTS_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landledger.plans import buildings, exports, geometry, leases, reports
 from landledger.session import OUTPUT_CONF
+from tests.oracle import assert_same_rows
 
 
 def _local(spark, sub):
@@ -157,3 +158,11 @@ def test_run_reports_marks_unreadable_input_failed(spark, sf0001, tmp_path):
     assert [tuple(r) for r in df.collect()] == [
         ("lease_report", "failed", 0), ("building_lawsuit_report", "ok", 1), ("parcel_lawsuit_report", "ok", 1),
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_layer_snapshot_embeds_attachments(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same_rows(exports.layer_snapshot_job(spark, d), d, """
+        SELECT layer, count(DISTINCT f.row_id) AS features, count(a.row_id) AS attachments
+        FROM layer_features f LEFT JOIN attachments a USING (global_id) GROUP BY layer""")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from landledger.streaming import aggregates as A
+from landledger.streaming import history as H
 from landledger.streaming import register as R
 from tests.oracle import assert_same_rows
 
@@ -103,3 +104,34 @@ def test_daily_counts_over_files_out_of_order(spark, sf0001):
     out = tempfile.mkdtemp(prefix="daily-", dir="/tmp")
     df = A.lease_insert_daily_counts(spark, inbox, f"{out}/res", f"{out}/ck", max_files_per_trigger=1)
     assert_same_rows(df, sf0001, A.LEASE_INSERT_DAILY_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_right_history_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same_rows(H.lease_right_history_job(spark, d), d, H.LEASE_RIGHT_HISTORY_SQL)
+
+
+def test_right_history_over_late_and_repeated_files(spark, sf0001):
+    inbox = _split_inserts(sf0001)
+    out = tempfile.mkdtemp(prefix="history-", dir="/tmp")
+    for _ in range(2):
+        H.start_history_stream(spark, inbox, f"{out}/said", f"{out}/ck", max_files_per_trigger=1).awaitTermination()
+        assert_same_rows(H.lease_right_history(spark, f"{out}/said"), sf0001, H.LEASE_RIGHT_HISTORY_SQL)
+        _forget_last_commit(f"{out}/ck")
+
+
+def test_right_history_periods(spark):
+    out = tempfile.mkdtemp(prefix="history-", dir="/tmp")
+    # made-up inserts for the test; the last file is late and splits a period
+    first = [(1, "2024-01-05", "a", " KİRA"), (2, "2024-01-09", "a", "kira"), (3, "2024-03-01", "a", "Kıra "), (4, "2024-04-01", "a", None), (5, "2024-04-01", "b", "x")]
+    late = [(6, "2024-02-01", "a", "sale")]
+    got = []
+    for rows in (first, late):
+        df = spark.createDataFrame(rows, "statement_id long, inserted_at string, global_id string, right_type string")
+        df.withColumn("inserted_at", df["inserted_at"].cast("timestamp_ntz")).write.mode("append").parquet(f"{out}/inbox")
+        H.start_history_stream(spark, f"{out}/inbox", f"{out}/said", f"{out}/ck").awaitTermination()
+        history = H.lease_right_history(spark, f"{out}/said").where("lease_guid = 'a'").orderBy("valid_from").collect()
+        got.append([(r.right_type, str(r.valid_from)[5:10], r.valid_to and str(r.valid_to)[5:10]) for r in history])
+    assert got[0] == [("kira", "01-05", "04-01"), (None, "04-01", None)]
+    assert got[1] == [("kira", "01-05", "02-01"), ("sale", "02-01", "03-01"), ("kira", "03-01", "04-01"), (None, "04-01", None)]
