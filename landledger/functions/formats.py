@@ -154,3 +154,9 @@ def classify_rows(kind: ColumnOrName, classes: dict[str, str] | None = None, def
     for role, css in classes.items():
         expr = F.when(k == F.lit(role), F.lit(css)) if expr is None else expr.when(k == F.lit(role), F.lit(css))
     return expr.otherwise(F.lit(default))
+
+
+def folder_name(layer: str) -> str:
+    """A folder name that no other layer shares: ``_`` is doubled, other signs become ``_<hex>_``."""
+    signs = {"_": "__", **{ch: f"_{ord(ch):x}_" for ch in layer if not (ch.isalnum() or ch in "._-")}}
+    return "".join(signs.get(ch, ch) for ch in layer)

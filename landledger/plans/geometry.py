@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landledger.functions import geometry as G
+from landledger.functions.formats import folder_name
 from landledger.session import new_run_dir
 from landledger.sources.tables import SHAPE, read_table
 
@@ -193,7 +194,7 @@ def reproject_workspace(
     def one(layer: str) -> tuple:
         try:
             part = moved.where(F.col("layer") == F.lit(layer))
-            path = f"{out_dir}/layers/{_safe_name(layer)}"
+            path = f"{out_dir}/layers/{folder_name(layer)}"
             part.write.mode("errorifexists").parquet(path)
             rows = spark.read.parquet(path).count()
             return (layer, rows, "ok", None)
@@ -237,12 +238,6 @@ def migrate_layers(features: DataFrame, backup: DataFrame, out_dir: str) -> Data
     return written
 
 
-def _safe_name(layer: str) -> str:
-    """A folder name that no other layer shares: ``_`` is doubled, other signs become ``_<hex>_``."""
-    signs = {"_": "__", **{ch: f"_{ord(ch):x}_" for ch in layer if not (ch.isalnum() or ch in "._-")}}
-    return "".join(signs.get(ch, ch) for ch in layer)
-
-
 def _features(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, data_dir, "layer_features", columns=columns)
 

@@ -58,3 +58,9 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     path = new_checkpoint_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that Spark would read it by, for readers that know no default file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()

@@ -4,22 +4,27 @@ Each feature's text is built with Column expressions.  Features are spread over
 a hash of their row id, with the shard count per layer chosen from the layer's size, so one
 shard document holds a bounded number of features.  Spark's text writer puts every
 (layer, shard) document in its own folder, which its commit protocol makes safe under task
-retries.  Archiving then streams only this run's shards of a layer into that layer's
-archive, split into volumes of a bounded number of shards that are zipped in parallel.
+retries.  Archiving then streams only this run's shards of a layer into that layer's own
+folder of archives, in volumes of a bounded number of shards that are zipped in parallel.
+Volumes are numbered from 0001 at every size; ``<Layer>.kmz`` links to those of its layer.
 """
 
 from __future__ import annotations
 
 import math
+import zipfile
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landledger.functions import geometry as G
-from landledger.functions.formats import layer_file_name, xml_escape
+from landledger.functions.formats import folder_name, layer_file_name, xml_escape
+from landledger.session import qualified
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -120,58 +125,65 @@ def _shard_column(shards: dict[str, int]) -> Column:
     return F.pmod(F.xxhash64("row_id"), n)
 
 
+def _folder_column(shards: dict[str, int]) -> Column:
+    folder = F.lit("")
+    for layer in shards:
+        folder = F.when(F.col("layer") == F.lit(layer), F.lit(folder_name(layer))).otherwise(folder)
+    return folder
+
+
 def write_shards(fragments: DataFrame, path: str, head: str, tail: str, shards: dict[str, int]) -> None:
-    """Group feature fragments into (file, shard) documents and write one file per document."""
+    """Group feature fragments into (layer, shard) documents and write one file per document."""
     docs = (
         fragments.withColumn("shard", _shard_column(shards))
-        .groupBy("file_name", "shard")
+        .withColumn("folder", _folder_column(shards))
+        .groupBy("folder", "shard")
         .agg(F.array_sort(F.collect_list(F.struct("row_id", "text"))).alias("_items"))
         .select(
-            "file_name", "shard",
+            "folder", "shard",
             F.concat(F.lit(head), F.array_join(F.transform("_items", lambda r: r["text"]), ""), F.lit(tail)).alias("value"),
         )
     )
-    docs.write.mode("errorifexists").partitionBy("file_name", "shard").text(path)
+    docs.write.mode("errorifexists").partitionBy("folder", "shard").text(path)
+
+
+def linked_document(names: list[str]) -> str:
+    """A KML document that shows the archives ``names`` beside it."""
+    return KML_HEAD + "".join(f"<NetworkLink><Link><href>{quote(n)}</href></Link></NetworkLink>" for n in names) + KML_TAIL
 
 
 def _zip_volumes(shards_root: str, archive_root: str, member_ext: str, archive_ext: str):
     """Archiver run on executors: zip one volume (a bounded range of one layer's shards) per row."""
 
     def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import zipfile
-
-        import pandas as pd
-        from pyarrow import fs as pafs
+        filesystem, root = pafs.FileSystem.from_uri(shards_root)
+        _, archives = pafs.FileSystem.from_uri(archive_root)
 
-        def _as_uri(path: str) -> str:
-            return path if "://" in path or path.startswith("file:") else f"file://{path}"
+        def files(folder: str) -> list[str]:
+            infos = filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+            return sorted(i.path for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", ".")))
 
-        filesystem, root = pafs.FileSystem.from_uri(_as_uri(shards_root))
-        _, archive_dir = pafs.FileSystem.from_uri(_as_uri(archive_root))
         for batch in batches:
             out = []
-            for file_name, volume, first, last, volumes in zip(
-                batch["file_name"], batch["volume"], batch["first_shard"], batch["last_shard"], batch["volumes"]
-            ):
-                parts = []
-                for shard in range(int(first), int(last) + 1):
-                    shard_dir = f"{root}/file_name={file_name}/shard={shard}"
-                    if filesystem.get_file_info(shard_dir).type != pafs.FileType.Directory:
-                        continue
-                    infos = filesystem.get_file_info(pafs.FileSelector(shard_dir))
-                    parts += sorted(i.path for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", ".")))
-                stem = file_name.rsplit(".", 1)[0]
-                name = f"{stem}{archive_ext}" if volumes == 1 else f"{stem}.{int(volume) + 1:04d}{archive_ext}"
-                filesystem.create_dir(archive_dir, recursive=True)
-                target = f"{archive_dir}/{name}"
-                with filesystem.open_output_stream(target) as sink, zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as zf:
-                    for i, p in enumerate(parts):
-                        member = "doc.kml" if (member_ext == ".kml" and i == 0) else f"{stem}_{int(first) + i:05d}{member_ext}"
-                        with filesystem.open_input_stream(p) as src, zf.open(member, "w", force_zip64=True) as dst:
+            for row in batch.itertuples():
+                source, target = f"{root}/folder={row.folder}", f"{archives}/{row.folder}"
+                if filesystem.get_file_info(source).type != pafs.FileType.Directory:
+                    raise FileNotFoundError(source)
+                # The hash may leave a shard of a small layer without features, and so without a file.
+                parts = [f for shard in range(row.first_shard, row.last_shard + 1) for f in files(f"{source}/shard={shard}")]
+                names = [f"{row.stem}.{v + 1:04d}{archive_ext}" for v in range(row.volumes)]
+                filesystem.create_dir(target, recursive=True)
+                with filesystem.open_output_stream(f"{target}/{names[row.volume]}") as sink, zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as zf:
+                    for i, part in enumerate(parts):
+                        member = "doc.kml" if (member_ext == ".kml" and i == 0) else f"{row.stem}_{row.first_shard + i:05d}{member_ext}"
+                        with filesystem.open_input_stream(part) as src, zf.open(member, "w", force_zip64=True) as dst:
                             while chunk := src.read(1 << 20):
                                 dst.write(chunk)
-                out.append((file_name, int(volume), target, len(parts)))
-            yield pd.DataFrame(out, columns=["file_name", "volume", "archive", "members"])
+                if archive_ext == ".kmz" and row.volume == 0:
+                    with filesystem.open_output_stream(f"{target}/{row.stem}.kmz") as sink, zipfile.ZipFile(sink, "w") as zf:
+                        zf.writestr("doc.kml", linked_document(names))
+                out.append((row.folder, row.volume, f"{target}/{names[row.volume]}", len(parts)))
+            yield pd.DataFrame(out, columns=["folder", "volume", "archive", "members"])
 
     return archive
 
@@ -179,28 +191,26 @@ def _zip_volumes(shards_root: str, archive_root: str, member_ext: str, archive_e
 def archive_layers(
     spark: SparkSession,
     shards: dict[str, int],
-    extension: str,
     shards_root: str,
     archive_root: str,
     member_ext: str,
     archive_ext: str,
     shards_per_volume: int = 64,
 ) -> DataFrame:
-    """Zip each layer's own shards into its archive, in volumes of at most ``shards_per_volume`` shards.
+    """Zip each layer's own shards into its folder, in volumes of at most ``shards_per_volume`` shards.
 
-    Volumes are zipped in parallel tasks, so no task handles more than a bounded number of
-    features; a layer that fits one volume gets exactly ``<Layer><archive_ext>``.
+    Volumes are zipped in parallel tasks, so no task handles more than a bounded number of features.
     """
     rows = []
     for layer, count in shards.items():
-        file_name = layer.rsplit(".", 1)[-1] + extension
-        volumes = max(1, math.ceil(count / shards_per_volume))
+        volumes = math.ceil(count / shards_per_volume)
         for v in range(volumes):
-            rows.append((file_name, v, v * shards_per_volume, min(count, (v + 1) * shards_per_volume) - 1, volumes))
-    plan = spark.createDataFrame(rows, "file_name string, volume long, first_shard long, last_shard long, volumes long")
-    plan = plan.repartition(max(1, len(rows)), "file_name", "volume")
-    schema = "file_name string, volume long, archive string, members long"
-    return plan.mapInPandas(_zip_volumes(shards_root, archive_root, member_ext, archive_ext), schema)
+            last = min(count, (v + 1) * shards_per_volume) - 1
+            rows.append((folder_name(layer), layer.rsplit(".", 1)[-1].replace("/", "_"), v, v * shards_per_volume, last, volumes))
+    plan = spark.createDataFrame(rows, "folder string, stem string, volume long, first_shard long, last_shard long, volumes long")
+    plan = plan.repartition(max(1, len(rows)), "folder", "volume")
+    archiver = _zip_volumes(qualified(spark, shards_root), qualified(spark, archive_root), member_ext, archive_ext)
+    return plan.mapInPandas(archiver, "folder string, volume long, archive string, members long")
 
 
 def layer_manifest(features: DataFrame, extension: str) -> DataFrame:
@@ -215,19 +225,19 @@ def export_kml(
     spark: SparkSession, features: DataFrame, out_dir: str, attributes: list[str] | None = None,
     archive: bool = True, features_per_shard: int = 5_000, shards_per_volume: int = 64,
 ) -> DataFrame:
-    """Write each layer as KML shards in WGS84 degrees and zip them per layer as ``<Layer>.kmz``."""
+    """Write each layer as KML shards in WGS84 degrees and zip them per layer, with ``<Layer>.kmz`` to open them all."""
     attributes = attributes if attributes is not None else [c for c in features.columns if c not in ("shape",)]
     shards = _shard_counts(features, features_per_shard)
     present = features.where(F.col("shape").isNotNull())
     fragments = present.select(
-        "row_id", "layer", layer_file_name(F.col("layer"), ".kmz").alias("file_name"),
+        "row_id", "layer",
         kml_placemark(present, attributes).alias("text"),
     )
     write_shards(fragments, f"{out_dir}/shards", KML_HEAD, KML_TAIL, shards)
     manifest = layer_manifest(features, ".kmz")
     if archive:
         archive_layers(
-            spark, shards, ".kmz", f"{out_dir}/shards", f"{out_dir}/archives", ".kml", ".kmz", shards_per_volume
+            spark, shards, f"{out_dir}/shards", f"{out_dir}/archives", ".kml", ".kmz", shards_per_volume
         ).collect()
     return manifest
 
@@ -242,13 +252,13 @@ def export_dxf(
     present = features.where(F.col("shape").isNotNull())
     layer_name = F.substring_index(F.col("layer"), ".", -1)
     fragments = present.select(
-        "row_id", "layer", layer_file_name(F.col("layer"), ".dxf").alias("file_name"),
+        "row_id", "layer",
         dxf_entities(G.reproject(F.col("shape"), src, dst), layer_name).alias("text"),
     )
     write_shards(fragments, f"{out_dir}/shards", DXF_HEAD, DXF_TAIL, shards)
     manifest = layer_manifest(features, ".dxf")
     if archive:
         archive_layers(
-            spark, shards, ".dxf", f"{out_dir}/shards", f"{out_dir}/archives", ".dxf", ".zip", shards_per_volume
+            spark, shards, f"{out_dir}/shards", f"{out_dir}/archives", ".dxf", ".zip", shards_per_volume
         ).collect()
     return manifest

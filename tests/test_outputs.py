@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from landledger.functions.formats import folder_name
 from landledger.plans import buildings, exports, geometry, leases, reports
 from landledger.session import OUTPUT_CONF
 from tests.oracle import assert_same_rows
@@ -95,13 +96,16 @@ def test_kml_and_dxf_exports(spark, sf001):
     assert {k: (m.features, m.skipped) for k, m in manifest.items()} == {l: (a, b) for l, a, b in counts}
     run = sorted(glob.glob(_local(spark, "kml_export/*")))[-1]
     for layer, m in manifest.items():
-        with zipfile.ZipFile(f"{run}/archives/{m.file_name}") as zf:
-            placemarks = sum(len(ET.fromstring(zf.read(n)).findall(".//{http://www.opengis.net/kml/2.2}Placemark")) for n in zf.namelist())
+        folder, placemarks = f"{run}/archives/{folder_name(layer)}", 0
+        assert m.file_name in os.listdir(folder)
+        for archive in os.listdir(folder):
+            with zipfile.ZipFile(f"{folder}/{archive}") as zf:
+                placemarks += sum(len(ET.fromstring(zf.read(n)).findall(".//{http://www.opengis.net/kml/2.2}Placemark")) for n in zf.namelist())
         assert placemarks == m.features
     dxf = {r.layer: r for r in exports.dxf_export_job(spark, sf001).collect()}
     assert {k: (m.features, m.skipped) for k, m in dxf.items()} == {l: (a, b) for l, a, b in counts}
     drun = sorted(glob.glob(_local(spark, "dxf_export/*")))[-1]
-    text = "".join(open(p).read() for p in glob.glob(f"{drun}/shards/file_name=Direk.dxf/*/*.txt"))
+    text = "".join(open(p).read() for p in glob.glob(f"{drun}/shards/folder=SITEGIS.DBO.Direk/*/*.txt"))
     assert text.count("\nPOINT\n") == dxf["SITEGIS.DBO.Direk"].features and text.endswith("EOF\n")
 
 
@@ -130,21 +134,26 @@ def test_run_reports_statuses(spark, sf0001, tmp_path):
     assert [tuple(r) for r in missing.collect()] == [("parcel_report", "failed", 0), ("building_report", "failed", 0)]
 
 
-def test_large_layers_archive_in_volumes(spark, sf001, tmp_path):
+@pytest.mark.parametrize("per_shard", [20, 5_000])
+def test_layers_archive_in_linked_volumes(spark, sf001, tmp_path, per_shard):
     from landledger.sinks.layers import export_kml
     from landledger.sources.tables import read_table
 
+    kml = "{http://www.opengis.net/kml/2.2}"
     features = read_table(spark, sf001, "layer_features")
-    manifest = {r.file_name: r.features for r in export_kml(spark, features, str(tmp_path), features_per_shard=20, shards_per_volume=4).collect()}
-    archives = sorted(os.path.basename(p) for p in glob.glob(f"{tmp_path}/archives/*"))
-    assert "KHT_Alan.kmz" in archives and "Yapi.0001.kmz" in archives and "Yapi.0003.kmz" in archives
-    counted = {}
-    for a in archives:
-        with zipfile.ZipFile(f"{tmp_path}/archives/{a}") as zf:
-            n = sum(len(ET.fromstring(zf.read(m)).findall(".//{http://www.opengis.net/kml/2.2}Placemark")) for m in zf.namelist())
-        key = a.split(".")[0] + ".kmz"
-        counted[key] = counted.get(key, 0) + n
-    assert counted == {k: v for k, v in manifest.items() if v > 0}
+    # a made-up layer whose short name another layer has too
+    twin = features.where("layer = 'SITEGIS.DBO.Yapi'").limit(7).withColumn("layer", F.lit("OTHER.DBO.Yapi"))
+    manifest = export_kml(spark, features.unionByName(twin), str(tmp_path), features_per_shard=per_shard, shards_per_volume=4)
+    for layer in manifest.where("features > 0").collect():
+        folder = f"{tmp_path}/archives/{folder_name(layer.layer)}"
+        with zipfile.ZipFile(f"{folder}/{layer.file_name}") as zf:
+            volumes = [link.text for link in ET.fromstring(zf.read("doc.kml")).iter(f"{kml}href")]
+        assert sorted([*volumes, layer.file_name]) == sorted(os.listdir(folder))
+        placed = 0
+        for volume in volumes:
+            with zipfile.ZipFile(f"{folder}/{volume}") as zf:
+                placed += sum(len(ET.fromstring(zf.read(m)).findall(f".//{kml}Placemark")) for m in zf.namelist())
+        assert placed == layer.features
 
 
 def test_run_reports_marks_unreadable_input_failed(spark, sf0001, tmp_path):
