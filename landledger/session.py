@@ -34,10 +34,13 @@ def new_run_dir(spark: SparkSession, job: str, explicit_root: str | None = None)
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, checkpoints go beside the output, which is shared too.
+    A local session that names none keeps checkpoints beside its output.  On a cluster that
+    folder may lie on each machine's own disk, so there the setting is required.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         return output_root(spark) + "/_checkpoints"
     return path.rstrip("/")
 
