@@ -1,19 +1,22 @@
 """Licence notices in document texts, found by conditional compression.
 
-Lines that mention a licence are candidates.  Each is compressed with every known wording as a
-raw zstandard dictionary; the wording that makes it smallest, against its size without one, is
-the likeliest source.  That winner counts only when the exact differences in words are few and
-touch no word that tells licences apart, such as a version or ``NC``.
+Around every mention of a licence each known wording is laid where it fits the words best, across
+line ends and inside lines of any length.  It counts only when the exact differences in words are
+few and touch no word that tells licences apart, such as a version or ``NC``.  Where several
+wordings count, the notice is compressed with each as a raw zstandard dictionary; the one that
+saves most is the likeliest source.
 
-A null or empty text has no lines.  Repeated rows and repeated notices are each listed.
+A null or empty text has no notices.  Repeated rows and repeated notices are each listed.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import islice
 
 import pandas as pd
 import zstandard
@@ -61,8 +64,6 @@ WORDINGS = {
 MAX_DIFFERENCE = 0.25
 LEVEL = 19
 WORD = re.compile(r"\w+")
-#: A longer line is prose that mentions a licence, not a notice.
-LONGEST_NOTICE = 1_000
 
 
 def _words(text: str) -> list[str]:
@@ -87,23 +88,117 @@ def _telling() -> frozenset[str]:
     return frozenset({w for name in WORDINGS for w in _words(name)} | {w for w in used if w.isdigit()})
 
 
-@lru_cache(maxsize=50_000)
-def identify(line: str) -> tuple[str, float, list[str], list[str]] | None:
-    """Licence, share of the line's compressed size saved, and the words missing and added."""
-    plain, known = _compressors()
-    data = line.encode()
-    alone = len(plain.compress(data))
-    # Of equally good wordings the shortest: a longer one may only contain it.
-    size, _, name, wording = min((len(c.compress(data)), len(wording), name, wording) for name, wording, c in known)
-    expected, found = _words(wording), _words(line)
+@lru_cache(maxsize=1)
+def _expected() -> list[tuple[list[str], Counter, frozenset[str]]]:
+    """Of each known wording its words, their counts and those that tell licences apart."""
+    split = [_words(wording) for _, wording, _ in _compressors()[1]]
+    return [(words, Counter(words), _telling() & {*words}) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _reach() -> int:
+    """Words to look at on each side: a notice has at most as many added words as its wording has words."""
+    return 2 * max(len(words) for words, _, _ in _expected())
+
+
+def _around(text: str, start: int, end: int) -> tuple[list[re.Match], int, int]:
+    """The words near ``text[start:end]``, and the places among them of its first and last word."""
+    while start and WORD.match(text[start - 1]):
+        start -= 1
+    size = 1_024
+    while True:
+        first = max(start - size, 0)
+        before = list(WORD.finditer(text, first, start))
+        if not first or len(before) > _reach():  # one more, since the first may be the end of a word
+            break
+        size *= 2
+    before = before[-_reach() :]
+    here = []
+    after = WORD.finditer(text, start)
+    for word in after:
+        here.append(word)
+        if word.end() >= end:
+            break
+    return [*before, *here, *islice(after, _reach())], len(before), len(before) + len(here) - 1
+
+
+def _closest(expected: list[str], found: list[str], first: int, last: int) -> tuple[int, int]:
+    """The stretch of ``found`` with the fewest words missing or added that touches ``first`` to ``last``."""
+    costs, starts = [0] * (len(found) + 1), list(range(len(found) + 1))
+    for word in expected:
+        corner, corner_start = costs[0], starts[0]
+        costs[0] += 1
+        for j, other in enumerate(found, 1):
+            cost, start = costs[j] + 1, starts[j]
+            if costs[j - 1] + 1 < cost:
+                cost, start = costs[j - 1] + 1, starts[j - 1]
+            if word == other and corner <= cost:
+                cost, start = corner, corner_start
+            corner, corner_start = costs[j], starts[j]
+            costs[j], starts[j] = cost, start
+    # A stretch ends with a word that it needs, so that a later mention doesn't lengthen a finished notice.
+    ends = [end for end in range(first + 1, len(found) + 1) if starts[end] <= last and costs[end] < costs[end - 1]]
+    _, size, end = min(((costs[end], end - starts[end], end) for end in ends), default=(0, 0, 0))
+    return end - size, end
+
+
+def _differences(expected: list[str], found: list[str]) -> tuple[list[str], list[str]]:
     missing, added = [], []
     for kind, a, b, c, d in SequenceMatcher(None, expected, found, autojunk=False).get_opcodes():
         if kind != "equal":
             missing += expected[a:b]
             added += found[c:d]
-    if len(missing) > MAX_DIFFERENCE * len(expected) or _telling() & {*missing, *added}:
-        return None
-    return name, 1 - size / alone, missing, added
+    return missing, added
+
+
+def _whole_lines(text: str, places: list[re.Match], start: int, end: int, spare: int) -> tuple[int, int, int, int] | None:
+    """The stretch and span of the lines that hold words ``start`` to ``end``, if at most ``spare`` other words are there."""
+    low, high = max(start - spare - 1, 0), min(end + spare, len(places) - 1)
+    left = text.rfind("\n", places[low].start() if low else 0, places[start].start()) + 1
+    right = text.find("\n", places[end - 1].end(), places[high].end() if high < len(places) - 1 else len(text))
+    right = len(text) if right < 0 else right
+    first = next(i for i in range(low, start + 1) if places[i].start() >= left)
+    last = next(i for i in range(high, end - 2, -1) if places[i].end() <= right) + 1
+    return (first, last, left, right) if start - first + last - end <= spare else None
+
+
+def identify(text: str, start: int, end: int) -> tuple[int, int, str, float, list[str], list[str]] | None:
+    """The notice around the mention ``text[start:end]``: its start and end, licence, share of its
+    compressed size saved, and the words missing and added."""
+    plain, known = _compressors()
+    places, first, last = _around(text, start, end)
+    words = [place[0].lower() for place in places]
+    held = Counter(words)
+    fitting = []
+    for (name, wording, compressor), (expected, counts, telling) in zip(known, _expected(), strict=True):
+        few = int(MAX_DIFFERENCE * len(expected))
+        if not telling <= held.keys() or (counts - held).total() > few:
+            continue
+        a, b = _closest(expected, words, first, last)
+        if a == b:
+            continue
+        while b < len(places) and text[places[b - 1].end() : places[b].start()] in ("-", "."):
+            b += 1  # the rest of a name or version
+        left, right = places[a].start(), places[b - 1].end()
+        if lines := _whole_lines(text, places, a, b, few):
+            a, b, left, right = lines
+        missing, added = _differences(expected, words[a:b])
+        if len(missing) > few or _telling() & {*missing, *added}:
+            continue
+        data = text[left:right].strip().encode()
+        alone, size = len(plain.compress(data)), len(compressor.compress(data))
+        # Of equally good wordings the shortest: a longer one may only contain it.
+        fitting.append((size - alone, len(wording), name, wording, (left, right, name, 1 - size / alone, missing, added)))
+    return min(fitting)[-1] if fitting else None
+
+
+def notices(text: str) -> Iterator[tuple[int, int, str, float, list[str], list[str]]]:
+    """What :func:`identify` finds around the mentions in ``text``, each notice once."""
+    done = 0
+    for mention in re.finditer(MENTIONS, text):
+        if mention.start() >= done and (notice := identify(text, *mention.span())) and notice[0] >= done:
+            yield notice
+            done = notice[1]
 
 
 def find_licenses(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -111,15 +206,8 @@ def find_licenses(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> D
     ``saved``, and the words ``missing`` from and ``added`` to the known wording."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mention = re.compile(MENTIONS)
         for batch in batches:
-            found = []
-            for key, body in zip(batch[doc], batch["text"], strict=True):
-                start = 0
-                for line in body.split("\n"):
-                    if mention.search(line) and len(line) <= LONGEST_NOTICE and (match := identify(line.strip())):
-                        found.append((key, start, start + len(line), *match))
-                    start += len(line) + 1
+            found = [(key, *notice) for key, body in zip(batch[doc], batch["text"], strict=True) for notice in notices(body)]
             yield pd.DataFrame(found, columns=[doc, "start", "end", "license", "saved", "missing", "added"])
 
     rows = docs.select(doc, F.col(text).alias("text")).where(F.col("text").rlike(MENTIONS))

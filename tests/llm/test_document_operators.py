@@ -147,6 +147,28 @@ def test_licences_are_told_apart(spark):
     assert next(r["added"] for r in rows if r["doc_id"] == 7) == ["now"]
 
 
+def test_licences_are_found_across_line_ends_and_inside_long_lines(spark):
+    # Usual notices in made-up prose.
+    grant = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\n'
+        "in the Software without restriction, including without limitation the rights"
+    )
+    texts = [
+        f"{prose(1, 300)} Released under the MIT License. {prose(2, 300)} by 2 Licensed under CC BY 4.0. {prose(3, 300)}",
+        f"Copyright\n\n{grant}\nto use",
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use it otherwise.',
+        f"{prose(4)} this work is licensed\n# under the GNU General Public\n# License, version 2. {prose(5)}",
+    ]
+    rows = licenses.find_licenses(documents(spark, texts)).collect()
+    found = sorted((r["doc_id"], r["start"], r["license"]) for r in rows)
+    assert [(i, name) for i, _, name in found] == [(0, "MIT"), (0, "CC-BY-4.0"), (1, "MIT"), (2, "Apache-2.0"), (3, "GPL-2.0")]
+    spans = {(r["doc_id"], r["license"]): texts[r["doc_id"]][r["start"] : r["end"]] for r in rows}
+    assert spans[0, "MIT"] == "Released under the MIT License"
+    assert spans[0, "CC-BY-4.0"] == "Licensed under CC BY 4.0"
+    assert spans[1, "MIT"].startswith("Permission is hereby granted")
+
+
 def test_archive_records_can_be_read_back(spark, tmp_path):
     html = f"<html><head><title>t</title></head><body><p>{escape('a < é')}</p><script>no()</script>b<br>c</body></html>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + html.encode()
