@@ -1,7 +1,7 @@
-"""Parcel dossiers: everything the register holds on a land parcel, in one row.
+"""Parcel dossiers: everything the register holds on a land parcel.
 
-The seven tables are stacked and grouped once by parcel.  A parcel's row holds all its records
-by definition, so it grows with them; nothing else is gathered.
+The seven tables are stacked and sorted by parcel, one row per record, so a parcel with many records
+spreads over several tasks.  Only record numbers are gathered per parcel.
 """
 
 from __future__ import annotations
@@ -17,27 +17,33 @@ DOSSIER_TABLES = [
 ]
 
 
-def parcel_dossiers(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per ``(block_no, parcel_no)`` one list for each table, holding its whole records by ``row_id``.
+def dossier_records(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every located record: ``block_no``, ``parcel_no``, ``row_id`` and, in the column named after its table, all its fields.
 
     Blanks around ``parcel_no`` don't matter.  Records without a block or parcel number are left out.
     """
     stacked = None
     for name, table in tables.items():
-        located = table.select("block_no", F.trim("parcel_no").alias("parcel_no"), F.struct("*").alias(name)).where(
-            F.col("block_no").isNotNull() & (F.col("parcel_no") != "")
-        )
+        located = table.select(
+            "block_no", F.trim("parcel_no").alias("parcel_no"), "row_id", F.struct("*").alias(name)
+        ).where(F.col("block_no").isNotNull() & (F.col("parcel_no") != ""))
         stacked = located if stacked is None else stacked.unionByName(located, allowMissingColumns=True)
-    return stacked.groupBy("block_no", "parcel_no").agg(*[F.array_sort(F.collect_list(name)).alias(name) for name in tables])
+    return stacked
+
+
+def write_dossiers(tables: dict[str, DataFrame], path: str) -> None:
+    """The records in the order of their parcels; the record number splits a parcel that is too large for one task."""
+    order = ["block_no", "parcel_no", "row_id"]
+    dossier_records(tables).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
 
 
 def parcel_dossier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dossiers with all fields and return each parcel's owner groups and record numbers."""
     path = f"{new_run_dir(spark, 'parcel_dossier')}/dossiers"
-    parcel_dossiers(read_tables(spark, data_dir, DOSSIER_TABLES)).write.parquet(path)
-    owners = F.array_sort(F.array_distinct(F.array_compact("parcels.owner_group"))).alias("owner_groups")
-    return spark.read.parquet(path).select(
-        "block_no", "parcel_no", owners, *[F.col(f"{name}.row_id").alias(name) for name in DOSSIER_TABLES]
+    write_dossiers(read_tables(spark, data_dir, DOSSIER_TABLES), path)
+    return spark.read.parquet(path).groupBy("block_no", "parcel_no").agg(
+        F.array_sort(F.collect_set("parcels.owner_group")).alias("owner_groups"),
+        *[F.array_sort(F.collect_list(F.col(f"{name}.row_id"))).alias(name) for name in DOSSIER_TABLES],
     )
 
 

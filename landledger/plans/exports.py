@@ -19,28 +19,24 @@ def snapshot_layers(
     out_dir: str,
     attachments: DataFrame | None = None,
 ) -> DataFrame:
-    """One-way copy of the chosen layers, each feature carrying its attachments.
+    """One-way copy of the chosen layers with the attachments of their features.
 
-    Attachments are grouped per feature and left-joined, so features without any keep an empty list.  The copy is written
-    once, partitioned by layer, and never synchronised back.  Returns per layer the
-    features and attachments copied.
+    ``layers`` in the new folder holds the features and ``attachments`` their files, one row each with the feature's
+    ``global_id``, both partitioned by layer; so a feature may have any number of files.  The copy is written once and
+    never synchronised back.  Returns per layer the features and attachments copied.
     """
     chosen = features if layers is None else features.where(F.col("layer").isin(layers))
     if attachments is None:
         attachments = spark.createDataFrame([], ATTACHMENT_SCHEMA)
-    per_feature = attachments.groupBy("global_id").agg(
-        F.collect_list(F.struct("name", "content")).alias("_attachments")
-    )
-    embedded = chosen.join(per_feature, "global_id", "left").withColumn(
-        "attachments",
-        F.coalesce("_attachments", F.array().cast("array<struct<name:string,content:binary>>")),
-    ).drop("_attachments")
-    embedded.write.mode("errorifexists").partitionBy("layer").parquet(f"{out_dir}/layers")
-    written = spark.read.parquet(f"{out_dir}/layers")
-    return written.groupBy("layer").agg(
-        F.count(F.lit(1)).alias("features"),
-        F.coalesce(F.sum(F.size("attachments")), F.lit(0)).cast("long").alias("attachments"),
-    )
+    files = attachments.select("global_id", "name", "content").join(chosen.select("global_id", "layer"), "global_id")
+    counts = None
+    for name, rows in (("layers", chosen), ("attachments", files)):
+        rows.write.mode("errorifexists").partitionBy("layer").parquet(f"{out_dir}/{name}")
+        written = spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}").select(
+            "layer", *[F.lit(int(name == kind)).alias(kind) for kind in ("layers", "attachments")]
+        )
+        counts = written if counts is None else counts.unionByName(written)
+    return counts.groupBy("layer").agg(F.sum("layers").alias("features"), F.sum("attachments").alias("attachments"))
 
 
 def kml_export_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

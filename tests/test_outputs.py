@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landledger.functions.formats import folder_name
-from landledger.plans import buildings, exports, geometry, leases, reports
+from landledger.plans import buildings, dossiers, exports, geometry, leases, reports
 from landledger.session import OUTPUT_CONF
 from tests.oracle import assert_same_rows
 
@@ -175,3 +175,19 @@ def test_layer_snapshot_embeds_attachments(spark, request, folder):
     assert_same_rows(exports.layer_snapshot_job(spark, d), d, """
         SELECT layer, count(DISTINCT f.row_id) AS features, count(a.row_id) AS attachments
         FROM layer_features f LEFT JOIN attachments a USING (global_id) GROUP BY layer""")
+
+
+def test_snapshot_and_dossier_rows_hold_one_record_each(spark, tmp_path):
+    features = spark.createDataFrame([("f", "a", 1), ("g", "b", 2)], "global_id string, layer string, row_id long")
+    files = spark.createDataFrame([("f", f"n{i}", b"x") for i in range(50)], exports.ATTACHMENT_SCHEMA)
+    counts = exports.snapshot_layers(spark, features, None, f"{tmp_path}/snapshot", files)
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", 1, 50), ("b", 1, 0)]
+    written = spark.read.parquet(f"{tmp_path}/snapshot/attachments").collect()
+    assert sorted((r.global_id, r.name, bytes(r.content)) for r in written) == sorted(("f", f"n{i}", b"x") for i in range(50))
+    alone = exports.snapshot_layers(spark, features, ["b"], f"{tmp_path}/alone")
+    assert [tuple(r) for r in alone.collect()] == [("b", 1, 0)]
+
+    parcels = spark.createDataFrame([(i, 7, " 1 ", f"r{i}") for i in range(50)], "row_id long, block_no long, parcel_no string, remark string")
+    dossiers.write_dossiers({"parcels": parcels}, f"{tmp_path}/dossiers")
+    records = spark.read.parquet(f"{tmp_path}/dossiers").collect()
+    assert sorted((r.block_no, r.parcel_no, r.parcels.row_id, r.parcels.remark) for r in records) == [(7, "1", i, f"r{i}") for i in range(50)]
