@@ -43,13 +43,22 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+#: A private key runs to its END line or, without one, to the end of its base64 block.  The repeats
+#: never give back what they took: that keeps keys of any length from filling the stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+    r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+"
+    r"(?:[ \t\r]*+(?:\n|\\n)?+[ \t]*+[A-Za-z0-9+/]++(?:={1,2}|(?=[ \t\r]*(?:\n|$))))?+)"
+)
 #: Formats with a fixed prefix, as their issuers document them.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_api", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("login_url", r"://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    Rule("login_url", r"://[^\s/:@]*+:[^\s/:@]++@"),
 )
 RULES = BASE_RULES + MORE_RULES
 

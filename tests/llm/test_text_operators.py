@@ -160,6 +160,27 @@ def test_redaction_cuts_out_findings_and_nothing_else(spark):
     assert texts == {0: None, 1: "plain é", 2: "é [SECRET] end", 3: "[SECRET] x [SECRET]"}
 
 
+def test_redaction_takes_whole_keys_and_passwords(spark):
+    # Made-up keys and passwords.
+    lines = [f"{'MIIEow+/' * 8}"] * 3
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C"
+    body = "\n".join([*lines, "QUJD=="])
+    texts = {
+        f"a {begin}\n{body}\n{end} z": "a [SECRET] z",
+        f"a {begin}\n{headers}\n\n{body}\n{end}\nz": "a [SECRET]\nz",
+        f"a {begin}\\n{lines[0]}\\nQUJD\\n{end}\\n z": "a [SECRET]\\n z",
+        f"a {begin}\n{body}\nThe text goes on.": "a [SECRET]\nThe text goes on.",
+        f"a {begin}\n{headers}\n\n{body}\n\nThe text goes on.": "a [SECRET]\n\nThe text goes on.",
+        f"{begin}\n{body}\nThe text goes on. {begin}\n{body}\n{end}": "[SECRET]\nThe text goes on. [SECRET]",
+        f"{begin}\n{'A1b2' * 20_000}\n{end} z": "[SECRET] z",
+        "redis://:hidden@host": "redis[SECRET]host",
+        f"db://user:{'pw-' * 40}@host": "db[SECRET]host",
+    }
+    masked = {r["doc_id"]: r["text"] for r in credentials.redact(documents(spark, list(texts))).collect()}
+    assert [masked[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     none = documents(spark, ["x"]).where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
