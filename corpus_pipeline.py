@@ -1,12 +1,14 @@
 """From raw documents to packed training windows, in stages that each write their result.
 
 Every stage takes all documents that the one before kept and returns them in the same columns;
-the last returns the packed pieces.  A null text fails the quality rules; an empty table passes
+the last returns the packed pieces with their token ids.  A null text fails the quality rules; an empty table passes
 through every stage.  Columns beside those of the documents table are kept as they are.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every document in a training window."""
-    return packing.pack_documents(docs)
+    return packing.pack(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

@@ -165,14 +165,9 @@ def pack(
     )
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """:func:`pack` with the vocabulary that TOKENIZER_DIR names and a checksum in place of the ids."""
-    pieces = pack(docs, os.environ["TOKENIZER_DIR"])
+def packing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every token of every document lies in the packed training windows, with a checksum in place of the ids."""
+    pieces = pack(spark.read.parquet(table_path(sf_dir, "documents")), os.environ["TOKENIZER_DIR"])
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
-
-
-def packing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where every token of every document lies in the packed training windows."""
-    return pack_documents(spark.read.parquet(table_path(sf_dir, "documents")))

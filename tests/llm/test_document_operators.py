@@ -242,4 +242,10 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
     assert set(left) == {0, 3, 6}
     assert left[3]["text"] == f"{prose(2)} [SECRET]"
     assert left[3]["n_chars"] == len(left[3]["text"])
-    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 3, 6}
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} == {0, 3, 6}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, row in left.items():
+        pieces = sorted((r for r in packed if r["doc_id"] == i), key=lambda r: r["start"])
+        ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in pieces]).tolist()
+        assert ids == [*tokenizer.encode(row["text"], add_special_tokens=False).ids, packing.END_ID]
