@@ -4,6 +4,10 @@ Every response yields a ``metadata`` record with its HTTP status, headers and di
 it holds text, a ``conversion`` record with its plain text.  Both name the response they refer
 to.  Identifiers derive from the response's, so a task that runs again writes the same records.
 
+Transfer and content encodings are undone before the text is read; digests are those of the stored
+bytes.  A payload that doesn't have the encoding its headers name was stored decoded and is read as
+it is.  One in an encoding that can't be undone here, such as ``br``, yields no ``conversion`` record.
+
 A response without a block has an empty one.  HTML that is broken is read as browsers do, as far
 as the standard parser goes.  Repeated responses yield repeated records.
 """
@@ -14,10 +18,12 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +32,7 @@ BREAKS = {"address", "article", "blockquote", "br", "dd", "div", "dt", "footer",
     "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td", "th", "tr", "ul"
 }
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 NEW_LINE = "\r\n"
 RECORD_SCHEMA = (
     "source_id string, record_id string, type string, target_uri string, refers_to string, block_digest string, record binary"
@@ -78,6 +85,56 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, headers, payload
 
 
+def unchunked(data: bytes) -> bytes:
+    """The content of a chunked body, as far as its chunks go."""
+    parts, place = [], 0
+    while size := CHUNK_SIZE.match(data, place):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(data[size.end() : size.end() + length])
+        place = size.end() + length + 2
+    return b"".join(parts) if parts else data
+
+
+def inflated(data: bytes, bits: int) -> bytes:
+    """The content of compressed ``data``, as far as it can be read; nothing if it isn't compressed."""
+    parts = []
+    try:
+        while data:
+            stream = zlib.decompressobj(bits)
+            for start in range(0, len(data), 65_536):
+                parts.append(stream.decompress(data[start : start + 65_536]))
+                if stream.eof:
+                    break
+            data = stream.unused_data + data[start + 65_536 :]
+    except zlib.error:
+        pass
+    return b"".join(parts)
+
+
+def decoded(headers: list[tuple[str, str]], payload: bytes) -> bytes | None:
+    """``payload`` without the encodings that the headers name, the last applied undone first; None for unknown ones."""
+    for header in ("transfer-encoding", "content-encoding"):
+        codings = ",".join(value for name, value in headers if name.lower() == header).lower().split(",")
+        for coding in (c.strip() for c in reversed(codings)):
+            if coding == "chunked":
+                payload = unchunked(payload)
+            elif coding in ("gzip", "x-gzip"):
+                payload = inflated(payload, 31) if payload.startswith(b"\x1f\x8b") else payload
+            elif coding == "deflate":  # with its header or, from some servers, without
+                payload = inflated(payload, 15) or inflated(payload, -15) or payload
+            elif coding == "zstd":
+                if payload.startswith(zstandard.FRAME_HEADER):
+                    try:
+                        payload = zstandard.ZstdDecompressor().stream_reader(payload, read_across_frames=True).read()
+                    except zstandard.ZstdError:
+                        return None
+            elif coding not in ("", "identity"):
+                return None
+    return payload
+
+
 def serialise(headers: list[tuple[str, str]], block: bytes) -> bytes:
     """A WARC 1.1 record without the two empty lines that end it."""
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers if value), f"Content-Length: {len(block)}"]
@@ -92,12 +149,12 @@ def derived(source_id: str, target_uri: str, date: str, block: bytes) -> Iterato
     fields += [("source-block-digest", digest(block)), ("source-payload-digest", digest(payload))]
     metadata = "".join(f"{name}: {value}{NEW_LINE}" for name, value in fields).encode()
     blocks = [("metadata", "application/warc-fields", metadata)]
-    if re.match(r"text/|application/xhtml", kind, re.IGNORECASE):
+    if re.match(r"text/|application/xhtml", kind, re.IGNORECASE) and (content := decoded(http_headers, payload)) is not None:
         charset = (CHARSET.search(kind) or CHARSET.search("charset=utf-8"))[1]
         try:
-            body = payload.decode(charset, errors="replace")
+            body = content.decode(charset, errors="replace")
         except LookupError:  # a charset nobody knows
-            body = payload.decode("utf-8", errors="replace")
+            body = content.decode("utf-8", errors="replace")
         text = plain_text(body) if "html" in kind.lower() else body
         blocks.append(("conversion", "text/plain; charset=utf-8", text.encode()))
     for record_type, content_type, data in blocks:

@@ -1,5 +1,6 @@
 """Near duplicates, quality scores, packing, token files, licences, archives, tool calls, the pipeline."""
 
+import gzip
 import json
 import os
 import random
@@ -8,6 +9,7 @@ from html import escape
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -196,6 +198,27 @@ def test_archive_records_can_be_read_back(spark, tmp_path):
     assert f"source-payload-digest: {warc.digest(html.encode())}" in read["metadata"]
 
 
+def test_encoded_responses_yield_their_text():
+    html = f"<p>{prose(1)}</p>".encode()
+    packed = gzip.compress(html)
+    chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(c), c) for c in (packed[:50], packed[50:])) + b"0\r\n\r\n"
+    bodies = [
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunks),
+        ("Content-Encoding: gzip", packed),
+        ("Content-Encoding: deflate", zlib.compress(html)),
+        ("Content-Encoding: deflate", zlib.compress(html, wbits=-15)),
+        ("Content-Encoding: zstd", zstandard.compress(html)),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", html),  # stored decoded
+    ]
+    for headers, body in bodies:
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n\r\n".encode() + body
+        metadata, conversion = warc.derived("<urn:uuid:1>", "http://a/", "", block)
+        assert conversion[-1].endswith(b"\r\n\r\n" + prose(1).encode()), headers
+        assert f"source-payload-digest: {warc.digest(body)}".encode() in metadata[-1]
+    unknown = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: br\r\n\r\n\x0b"
+    assert [r[2] for r in warc.derived("<urn:uuid:1>", "http://a/", "", unknown)] == ["metadata"]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: a chain in reverse order, a circle, one without a result, one without an identifier.
     chain = [(1, f"c{i}", 100 - i, "add", '{"b": 1, "a": %d}' % i, f"c{i - 1}" if i else None) for i in range(20)]
