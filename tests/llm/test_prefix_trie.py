@@ -11,9 +11,9 @@ from landledger.llm.prefix_trie import conversation_paths, prefix_trie
 SCHEMA = "conv_id long, turn long, role string, text string, digest string, words string, path string"
 
 
-def plain_trie(rows):
+def plain_trie(rows, turnless=()):
     """All nodes of ``rows`` (conversation, turn, role, text) by smallest conversation and depth."""
-    turns = {}
+    turns = {conv: [] for conv in turnless}
     for conv, turn, role, text in rows:
         if conv is not None:
             turns.setdefault(conv, []).append((turn is not None, turn or 0, role or "", text or ""))
