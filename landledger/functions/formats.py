@@ -140,10 +140,9 @@ def clerk_date_state(raw: ColumnOrName, parsed: ColumnOrName) -> Column:
     )
 
 
-def turkish_lower(c: ColumnOrName) -> Column:
-    """Lower case with Turkish rules: dotted capital I to i, dotless capital I to dotless i."""
-    return F.lower(F.translate(_col(c), "İI", "iı"))
-
+def plain_name(c: ColumnOrName) -> Column:
+    """A name for comparing spellings: without outer blanks, in lower case, every dotted or dotless i a plain one."""
+    return F.lower(F.regexp_replace(F.trim(_col(c)), "[Iİıi]\u0307?", "i"))
 
 
 def classify_rows(kind: ColumnOrName, classes: dict[str, str] | None = None, default: str = "") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landledger.functions.formats import turkish_lower
+from landledger.functions.formats import plain_name
 from landledger.sources.tables import MONEY, read_table
 
 
@@ -101,7 +101,7 @@ def owner_name_variants(parcels: DataFrame, buildings: DataFrame) -> DataFrame:
         names.where(F.col("spelling").isNotNull())
         .groupBy("spelling")
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .withColumn("normal_form", turkish_lower(F.trim(F.col("spelling"))))
+        .withColumn("normal_form", plain_name("spelling"))
     )
     shared = spellings.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("normal_form")))
     return shared.where(F.col("_n") >= 2).select("normal_form", "spelling", "row_count")
@@ -199,7 +199,7 @@ FROM parcel_tax t LEFT JOIN parcels p ON t.block_no = p.block_no AND t.parcel_no
 OWNER_NAME_VARIANTS_SQL = """
 WITH s AS (
   SELECT spelling, count(*) AS row_count,
-         lower(replace(replace(trim(spelling), 'İ', 'i'), 'I', 'ı')) AS normal_form
+         lower(regexp_replace(trim(spelling), '[Iİıi]\u0307?', 'i', 'g')) AS normal_form
   FROM (SELECT owner_group AS spelling FROM parcels UNION ALL SELECT owner AS spelling FROM buildings)
   WHERE spelling IS NOT NULL GROUP BY spelling)
 SELECT normal_form, spelling, row_count FROM s

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from landledger.functions.formats import plain_name
 from landledger.session import new_checkpoint_dir, new_run_dir
 from landledger.sources.tables import SCHEMAS
 from landledger.streaming.register import read_if_there
@@ -18,11 +19,6 @@ from landledger.streaming.register import read_if_there
 STATEMENTS = "global_id string, inserted_at timestamp_ntz, said struct<statement_id:bigint,right_type:string>"
 
 
-def plain_right_type(right_type: Column) -> Column:
-    """Without outer blanks, in lower case, with every dotted or dotless i as a plain one."""
-    return F.lower(F.regexp_replace(F.trim(right_type), "[Iİıi]\u0307?", "i"))
-
-
 def latest_statements(statements: DataFrame) -> DataFrame:
     """Per lease and instant the statement that counts: the highest number, then the last right type."""
     return statements.groupBy("global_id", "inserted_at").agg(F.max("said").alias("said"))
@@ -41,7 +37,7 @@ def start_history_stream(
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    said = F.struct("statement_id", plain_right_type(F.col("right_type")).alias("right_type"))
+    said = F.struct("statement_id", plain_name("right_type").alias("right_type"))
     statements = reader.parquet(source_dir).where("global_id IS NOT NULL AND inserted_at IS NOT NULL").select(
         "global_id", "inserted_at", said.alias("said")
     )

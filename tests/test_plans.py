@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from landledger.plans import registry
 from landledger.plans import building_tax, buildings, custom, lawsuits, leases, parcel_tax, parcels
 
 LISTS = {
@@ -45,3 +46,11 @@ def test_detail_rows_are_numbered_per_bucket(spark, sf0001, name):
     assert not re.search(r"Window \[row_number\(\)", plan)
     for window in re.findall(r"Window \[[^\n]*", plan):
         assert "_bucket_rows" in window, window
+
+
+def test_spellings_of_an_owner_share_one_normal_form(spark):
+    spellings = ["LİMAN", "LIMAN", "liman", "li̇man", " Lıman ", "Lİ̇man"]
+    parcels = spark.createDataFrame([(s,) for s in [*spellings, "LİMAN", "Iğdır", None]], "owner_group string")
+    buildings = spark.createDataFrame([("ığdır",), ("Liman AŞ",)], "owner string")
+    found = {r.spelling: (r.normal_form, r.row_count) for r in registry.owner_name_variants(parcels, buildings).collect()}
+    assert found == {s: ("liman", 1 + (s == "LİMAN")) for s in spellings} | {"Iğdır": ("iğdir", 1), "ığdır": ("iğdir", 1)}
