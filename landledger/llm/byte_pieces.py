@@ -111,7 +111,8 @@ def encoded(text: Column, path: str) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: byte_pieces(path).encode(text or ""))
 
-    return encode(text)
+    # Else Spark would encode a text again for every expression that uses its ids.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, path: str) -> Column:
