@@ -1,12 +1,13 @@
 """Licence notices in document texts, found by conditional compression.
 
-Around every mention of a licence each known wording is laid where it fits the words best, across
-line ends and inside lines of any length.  It counts only when the exact differences in words are
-few and touch no word that tells licences apart, such as a version or ``NC``.  Where several
-wordings count, the notice is compressed with each as a raw zstandard dictionary; the one that
-saves most is the likeliest source.
-
-A null or empty text has no notices.  Repeated rows and repeated notices are each listed.
+The words around every mention of a licence, across line ends and inside lines of any length, are
+compressed with each known wording as a raw zstandard dictionary.  Wordings are ranked by the bytes
+that they save: what the text shares with a wording costs next to nothing.  From the top, each is
+laid where it fits the words best, and the first whose exact differences are few and touch no word
+that tells licences apart, such as a version or ``NC``, is the notice.
+
+A null or empty text has no notices, an empty table gives an empty one, and texts of any length are
+searched whole.  Repeated rows and repeated notices are each listed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import lru_cache
 from itertools import islice
@@ -23,82 +25,67 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.llm.license_wordings import wordings
 from landledger.sources.tables import table_path
 
-MENTIONS = r"(?i)licen[cs]e|SPDX|permission is hereby|redistribution and use|free software"
-#: Common wordings of notices, by SPDX identifier.
-WORDINGS = {
-    "MIT": (
-        "Released under the MIT License.",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction.",
-    ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
-        "with the License.",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License, version 3.",
-    ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "SPDX-License-Identifier: GPL-2.0",
-    ),
-    "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-    ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-}
+MENTIONS = r"(?i)licen[cs]e|SPDX|permission is hereby|permission to use|redistribution and use|free software"
 #: Share of a wording's words that may be missing or changed.
 MAX_DIFFERENCE = 0.25
-LEVEL = 19
+LEVEL = 6
 WORD = re.compile(r"\w+")
+#: Words that tell licences apart beside those of their identifiers.
+TELLING = frozenset("affero lesser library endorse later noncommercial sharealike noderivatives".split())
+#: In wordings longer than this, numbers count items and tell nothing.
+LONG_WORDING = 60
 
 
 def _words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-@lru_cache(maxsize=1)
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple[str, str, zstandard.ZstdCompressor]]]:
-    options = {"level": LEVEL, "write_checksum": False, "write_content_size": False, "write_dict_id": False}
-    known = []
-    for name, wordings in WORDINGS.items():
-        for wording in wordings:
-            template = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.append((name, wording, zstandard.ZstdCompressor(dict_data=template, **options)))
-    return zstandard.ZstdCompressor(**options), known
+@dataclass(frozen=True)
+class Template:
+    """A known wording with what it takes to compare texts with it."""
 
+    license: str
+    words: list[str]
+    counts: Counter
+    telling: frozenset[str]
+    compressor: zstandard.ZstdCompressor
 
-@lru_cache(maxsize=1)
-def _telling() -> frozenset[str]:
-    """Words that tell licences apart: parts of their names, and versions."""
-    used = {w for wordings in WORDINGS.values() for wording in wordings for w in _words(wording)}
-    return frozenset({w for name in WORDINGS for w in _words(name)} | {w for w in used if w.isdigit()})
+
+def _options() -> dict:
+    return {"level": LEVEL, "write_checksum": False, "write_content_size": False, "write_dict_id": False}
 
 
 @lru_cache(maxsize=1)
-def _expected() -> list[tuple[list[str], Counter, frozenset[str]]]:
-    """Of each known wording its words, their counts and those that tell licences apart."""
-    split = [_words(wording) for _, wording, _ in _compressors()[1]]
-    return [(words, Counter(words), _telling() & {*words}) for words in split]
+def templates() -> list[Template]:
+    known = wordings()
+    words = {w for name, _ in known for w in _words(name)} - {"or"}
+    numbers = {w for _, text in known for w in _words(text) if w.isdigit()}
+    found = []
+    for name, text in known:
+        own = _words(text)
+        telling = words | TELLING | numbers if len(own) <= LONG_WORDING else {w for w in words | TELLING if not w.isdigit()} - {"by"}
+        dictionary = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=LEVEL)
+        found.append(Template(name, own, Counter(own), frozenset(telling), zstandard.ZstdCompressor(dict_data=dictionary, **_options())))
+    return found
+
+
+def ranked(block: str) -> list[tuple[float, Template]]:
+    """The wordings that make ``block`` compress better, best first, with the share of its size that each saves."""
+    data = block.encode()
+    alone = len(zstandard.ZstdCompressor(**_options()).compress(data))
+    saved = [(1 - len(t.compressor.compress(data)) / alone, t) for t in templates()]
+    # Of equally good wordings the shortest comes first: a longer one may only contain it.
+    return sorted((each for each in saved if each[0] > 0), key=lambda each: (-each[0], len(each[1].words)))
 
 
 @lru_cache(maxsize=1)
 def _reach() -> int:
     """Words to look at on each side: a notice has at most as many added words as its wording has words."""
-    return 2 * max(len(words) for words, _, _ in _expected())
+    return 2 * max(len(t.words) for t in templates())
 
 
 def _around(text: str, start: int, end: int) -> tuple[list[re.Match], int, int]:
@@ -162,34 +149,38 @@ def _whole_lines(text: str, places: list[re.Match], start: int, end: int, spare:
     return (first, last, left, right) if start - first + last - end <= spare else None
 
 
-def identify(text: str, start: int, end: int) -> tuple[int, int, str, float, list[str], list[str]] | None:
-    """The notice around the mention ``text[start:end]``: its start and end, licence, share of its
-    compressed size saved, and the words missing and added."""
-    plain, known = _compressors()
-    places, first, last = _around(text, start, end)
+def confirmed(text: str, places: list[re.Match], first: int, last: int, template: Template) -> tuple[int, int, list[str], list[str]] | None:
+    """Start, end, missing and added words of the wording in ``text`` at words ``first`` to ``last`` of ``places``, if it is there."""
+    expected, few = template.words, int(MAX_DIFFERENCE * len(template.words))
+    low = max(first - 2 * len(expected), 0)
+    places, first, last = places[low : last + 2 * len(expected)], first - low, last - low
     words = [place[0].lower() for place in places]
     held = Counter(words)
-    fitting = []
-    for (name, wording, compressor), (expected, counts, telling) in zip(known, _expected(), strict=True):
-        few = int(MAX_DIFFERENCE * len(expected))
-        if not telling <= held.keys() or (counts - held).total() > few:
-            continue
-        a, b = _closest(expected, words, first, last)
-        if a == b:
-            continue
-        while b < len(places) and text[places[b - 1].end() : places[b].start()] in ("-", "."):
-            b += 1  # the rest of a name or version
-        left, right = places[a].start(), places[b - 1].end()
-        if lines := _whole_lines(text, places, a, b, few):
-            a, b, left, right = lines
-        missing, added = _differences(expected, words[a:b])
-        if len(missing) > few or _telling() & {*missing, *added}:
-            continue
-        data = text[left:right].strip().encode()
-        alone, size = len(plain.compress(data)), len(compressor.compress(data))
-        # Of equally good wordings the shortest: a longer one may only contain it.
-        fitting.append((size - alone, len(wording), name, wording, (left, right, name, 1 - size / alone, missing, added)))
-    return min(fitting)[-1] if fitting else None
+    if not template.telling & template.counts.keys() <= held.keys() or (template.counts - held).total() > few:
+        return None
+    a, b = _closest(expected, words, first, last)
+    if a == b:
+        return None
+    while b < len(places) and text[places[b - 1].end() : places[b].start()] in ("-", "."):
+        b += 1  # the rest of a name or version
+    left, right = places[a].start(), places[b - 1].end()
+    if lines := _whole_lines(text, places, a, b, few):
+        a, b, left, right = lines
+    missing, added = _differences(expected, words[a:b])
+    if len(missing) > few or template.telling & {*missing, *added}:
+        return None
+    return left, right, missing, added
+
+
+def identify(text: str, start: int, end: int) -> tuple[int, int, str, float, list[str], list[str]] | None:
+    """The notice around the mention ``text[start:end]``: its start and end, licence, the share of the
+    compressed size that its wording saves there, and the words missing and added."""
+    places, first, last = _around(text, start, end)
+    for saved, template in ranked(text[places[0].start() : places[-1].end()]):
+        if found := confirmed(text, places, first, last, template):
+            left, right, missing, added = found
+            return left, right, template.license, saved, missing, added
+    return None
 
 
 def notices(text: str) -> Iterator[tuple[int, int, str, float, list[str], list[str]]]:
