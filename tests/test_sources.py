@@ -1,13 +1,15 @@
 import os
 import tempfile
+import tracemalloc
 import zipfile
+from itertools import chain, islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from landledger.sources.metadata import apply_field_aliases, domain_usage, with_field_metadata
 from landledger.sources.tables import TableNotFound, read_table, scan_table
-from landledger.sources.workbooks import ingest_workbooks, read_workbook_cells
+from landledger.sources.workbooks import elements, ingest_workbooks, read_workbook_cells
 
 
 def _sheet(rows):
@@ -48,6 +50,35 @@ def test_workbook_shared_strings_and_gaps(spark):
     assert rows == [(1, ["shared"]), (2, ["shared", None, "7"])]
 
 
+def test_a_long_sheet_is_parsed_a_row_at_a_time(tmp_path):
+    class Endless:
+        """The text of a sheet that nobody could hold: it is made up while it is read."""
+
+        def __init__(self, rows):
+            self.parts = chain(
+                [b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'],
+                (b"<row><c><v>%d</v></c></row>" % n for n in range(rows)), [b"</sheetData></worksheet>"],
+            )
+
+        def read(self, _=-1):
+            return b"".join(islice(self.parts, 1_000))
+
+    tracemalloc.start()
+    total = sum(int(row[0][0].text) for row in elements(Endless(200_000), "row"))
+    assert total == sum(range(200_000)) and tracemalloc.get_traced_memory()[1] < 5_000_000
+    tracemalloc.stop()
+
+
+def test_each_sheet_is_a_partition_and_an_empty_folder_a_table(spark, tmp_path):
+    assert read_workbook_cells(spark, str(tmp_path)).collect() == []
+    (tmp_path / "deep").mkdir()
+    _workbook(tmp_path / "deep" / "a.xlsx", {"One": [("x", "1")], "Two": [("y", "2")], "None": []})
+    _workbook(tmp_path / "b.xlsx", {"One": [("z", "3")]})
+    cells = read_workbook_cells(spark, str(tmp_path))
+    assert cells.rdd.getNumPartitions() == 4
+    assert sorted(r.cells for r in cells.collect()) == [["x", "1"], ["y", "2"], ["z", "3"]]
+
+
 def test_aliases_fall_back_on_collision(spark):
     df = spark.createDataFrame([(1, "a", "b")], "row_id long, x string, y string")
     ok = apply_field_aliases(with_field_metadata(df, "alias", {"x": "Ada", "y": "Parsel"}))
