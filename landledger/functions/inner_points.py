@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 from landledger.functions.overlap import inside, ring_edges
+from landledger.functions.shared_area import Edges, shared_areas
 
 #: The clearance found may fall short of the greatest by this share.
 TOLERANCE = 0.008
@@ -20,6 +21,8 @@ TOLERANCE = 0.008
 FIRST_CELLS = 8
 #: Cells that are cut at a time, and in all.
 CUT, MOST_CUT = 1 << 12, 1 << 20
+#: The share of its box that a shape with holes must cover to count.
+NO_AREA = 1e-12
 #: Distances from points to edges that are worked out at once.
 BLOCK = 1 << 20
 
@@ -37,6 +40,16 @@ def distances(x: np.ndarray, y: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def covered_area(rings: list[np.ndarray]) -> float:
+    """The area inside the first ring and outside the others."""
+    ring = np.repeat(np.arange(len(rings)), [len(edges) for edges in rings])
+    ends = np.concatenate(rings)
+    sloping = ends[:, 1] != ends[:, 3]
+    same = np.zeros(len(ends), dtype=np.int64)
+    part = Edges(same, same, ring, ends)[sloping]
+    return shared_areas(part, part[:0], 1)[0][0]
+
+
 def innermost(rings: list[tuple[np.ndarray, np.ndarray]], at_least: float = 0.0) -> tuple[float, float, float] | None:
     """x, y and clearance of the best point of a part, its outline first, if its clearance exceeds ``at_least``.
 
@@ -48,6 +61,11 @@ def innermost(rings: list[tuple[np.ndarray, np.ndarray]], at_least: float = 0.0)
     low, high = edges[0][:, :2].min(axis=0), edges[0][:, :2].max(axis=0)
     outline, *holes = [ring - [*low, *low] for ring in edges]  # near the origin, coordinates have digits to spare
     every = np.concatenate([outline, *holes])
+    x0, y0, x1, y1 = outline.T
+    if not (high > low).all() or not (x0 * y1 - x1 * y0).sum():
+        return None  # a mere line
+    if holes and covered_area([outline, *holes]) <= NO_AREA * np.prod(high - low):
+        return None
 
     def clearance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Negative outside: how far the shape is."""
