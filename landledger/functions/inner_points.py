@@ -58,11 +58,17 @@ def innermost(rings: list[tuple[np.ndarray, np.ndarray]], at_least: float = 0.0)
     edges = [ring_edges(xs, ys, [len(xs)]) for xs, ys in rings]
     if not edges or not len(edges[0]):
         return None
-    low, high = edges[0][:, :2].min(axis=0), edges[0][:, :2].max(axis=0)
-    outline, *holes = [ring - [*low, *low] for ring in edges]  # near the origin, coordinates have digits to spare
+    # Turned along its longest edge and moved to the origin: long shapes then fill their box, half of whose
+    # shorter side no clearance exceeds, and coordinates have digits to spare.
+    start = edges[0][0, :2]
+    directions = edges[0][:, 2:] - edges[0][:, :2]
+    along = directions[np.argmax(np.hypot(*directions.T))]
+    turn = np.array([[along[0], -along[1]], [along[1], along[0]]]) / np.hypot(*along)
+    outline, *holes = [((ring.reshape(-1, 2) - start) @ turn).reshape(-1, 4) for ring in edges]
+    low, high = outline[:, :2].min(axis=0), outline[:, :2].max(axis=0)
+    outline, *holes = [ring - [*low, *low] for ring in (outline, *holes)]
     every = np.concatenate([outline, *holes])
-    x0, y0, x1, y1 = outline.T
-    if not (high > low).all() or not (x0 * y1 - x1 * y0).sum():
+    if min(high - low) <= NO_AREA * max(high - low):
         return None  # a mere line
     if holes and covered_area([outline, *holes]) <= NO_AREA * np.prod(high - low):
         return None
@@ -83,7 +89,7 @@ def innermost(rings: list[tuple[np.ndarray, np.ndarray]], at_least: float = 0.0)
         top = new[np.argmax(new[:, 3])]
         if top[3] > best[2]:
             best = (top[0], top[1], top[3])
-        reach = cells[:, 3] + cells[:, 2] / np.sqrt(2)
+        reach = np.minimum(cells[:, 3] + cells[:, 2] / np.sqrt(2), min(width, height) / 2)
         hopeful = reach > best[2] * (1 + TOLERANCE)
         cells, reach = cells[hopeful], reach[hopeful]
         if not len(cells):
@@ -94,4 +100,7 @@ def innermost(rings: list[tuple[np.ndarray, np.ndarray]], at_least: float = 0.0)
         x, y = x + corner[0] * size, y + corner[1] * size
         new = np.column_stack([x, y, size / 2, clearance(x, y)])
         cells = np.concatenate([cells[order[CUT:]], new])
-    return None if best[2] <= at_least else (float(best[0] + low[0]), float(best[1] + low[1]), float(best[2]))
+    if best[2] <= at_least:
+        return None
+    x, y = (np.array(best[:2]) + low) @ turn.T + start
+    return float(x), float(y), float(best[2])
