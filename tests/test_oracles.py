@@ -2,7 +2,20 @@
 
 import pytest
 
-from landledger.plans import accounts, building_tax, buildings, custom, dossiers, lawsuits, leases, parcel_tax, parcels, registry
+from landledger.plans import (
+    accounts,
+    building_tax,
+    buildings,
+    custom,
+    dossiers,
+    lawsuits,
+    leases,
+    letting,
+    parcel_tax,
+    parcels,
+    registry,
+    settlement,
+)
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -24,6 +37,8 @@ CASES = {
     "latest_payment_per_lease": (leases.latest_payment_per_lease_job, leases.LATEST_PAYMENT_PER_LEASE_SQL),
     "lease_last_payment": (leases.lease_last_payment_job, leases.LEASE_LAST_PAYMENT_SQL),
     "lease_year_accounts": (accounts.lease_year_accounts_job, accounts.LEASE_YEAR_ACCOUNTS_SQL),
+    "lease_due_settlement": (settlement.lease_due_settlement_job, settlement.LEASE_DUE_SETTLEMENT_SQL),
+    "parcel_letting_calendar": (letting.parcel_letting_calendar_job, letting.PARCEL_LETTING_CALENDAR_SQL),
     "parcel_dossier": (dossiers.parcel_dossier_job, dossiers.PARCEL_DOSSIER_SQL),
     "unpaid_leases": (leases.unpaid_leases_job, leases.UNPAID_LEASES_SQL),
     "orphan_payments": (leases.orphan_payments_job, leases.ORPHAN_PAYMENTS_SQL),

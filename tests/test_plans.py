@@ -1,11 +1,12 @@
 """Plan checks: report queries run without Python workers and never move detail rows into one task."""
 
 import re
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
-from landledger.plans import registry
-from landledger.plans import building_tax, buildings, custom, lawsuits, leases, parcel_tax, parcels
+from landledger.plans import building_tax, buildings, custom, lawsuits, leases, parcel_tax, parcels, registry, settlement
 
 LISTS = {
     "parcel_list": parcels.parcel_list_job,
@@ -54,3 +55,25 @@ def test_spellings_of_an_owner_share_one_normal_form(spark):
     buildings = spark.createDataFrame([("ığdır",), ("Liman AŞ",)], "owner string")
     found = {r.spelling: (r.normal_form, r.row_count) for r in registry.owner_name_variants(parcels, buildings).collect()}
     assert found == {s: ("liman", 1 + (s == "LİMAN")) for s in spellings} | {"Iğdır": ("iğdir", 1), "ığdır": ("iğdir", 1)}
+
+
+def test_payments_settle_the_oldest_dues_and_corrections_reopen_them(spark):
+    leases = spark.createDataFrame(
+        [(1, "{A}", "TL", date(2020, 2, 29), date(2024, 2, 29), Decimal(100)), (2, "b", "TL", date(2026, 1, 1), None, Decimal(50)), (3, None, None, None, None, None)],
+        "row_id long, contract_guid string, currency string, starts_on date, ends_on date, annual_amount decimal(18,2)",
+    )
+    paid = [("a", 2020, 150), ("{a}", 2021, -60), (" A ", 2022, 170), ("{A}", 2027, 999), ("B", 2025, 80), (None, 2025, 5)]
+    payments = spark.createDataFrame(
+        [(guid, datetime(year, 6, 1), None, Decimal(amount)) for guid, year, amount in paid],
+        "related_guid string, paid_on timestamp_ntz, recorded_at timestamp_ntz, amount decimal(18,2)",
+    )
+    accounts = settlement.lease_accounts(leases, payments)
+    dues = {(r.lease_row_id, r.due_on): (int(r.open_amount), r.settled_on) for r in settlement.settled_dues(accounts).collect()}
+    assert dues == {
+        (1, date(2020, 2, 29)): (0, date(2022, 6, 1)),
+        (1, date(2021, 2, 28)): (0, date(2022, 6, 1)),
+        (1, date(2022, 2, 28)): (40, None),
+        (1, date(2023, 2, 28)): (100, None),
+        (2, date(2026, 1, 1)): (0, date(2025, 6, 1)),
+    }
+    assert [(r.lease_row_id, int(r.credit)) for r in settlement.credits(accounts).collect()] == [(2, 30)]
