@@ -16,7 +16,9 @@ comparisons, as matrix products spread over those groups.
 
 Words are runs of letters and digits in lower case.  A text of fewer than five words is one
 shingle; texts without words, null ones included, are copies of nothing and stay alone.
-Repeated rows are copies.  Rows with a null identifier are left out.
+Repeated rows are copies.  Identifiers may be numbers or text and may repeat with other texts; a null one
+never names a class that has another.  An empty table gives an empty one.  Columns other than the
+identifier and the text play no part, whatever their names.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm.columns import attach
+from landledger.llm.columns import attach, text_key
 from landledger.operators.components import connected_components
 from landledger.session import staged
 from landledger.sources.tables import table_path
@@ -169,8 +171,9 @@ def _chunk_pairs(rows: DataFrame, group: list[str], member: str) -> DataFrame:
     chunks = F.ceil(F.col("_n") / CHUNK).cast("int")
     chunk = F.pmod(F.xxhash64(member, F.lit(1)), chunks).cast("int")
     others = F.sequence(F.lit(0), F.col("_chunks") - 1)
+    # Dealt out anew: joined straight after its aggregate, a hot group could not be split.
     return (
-        rows.join(sizes, group)
+        rows.join(sizes.repartition(F.xxhash64(*group)), group)
         .withColumn("_chunks", chunks)
         .withColumn("chunk", chunk)
         .withColumn("_other", F.explode(others))
@@ -228,7 +231,7 @@ def _likely_links(group: pd.DataFrame) -> pd.DataFrame:
     a, b = likely_pairs(signatures[left], signatures[right], same)
     a, b = left[a], right[b]
     kept = _forest(a, b, len(group))
-    ids = group["doc"].to_numpy()
+    ids = group["node"].to_numpy()
     return pd.DataFrame({"src": ids[a[kept]], "dst": ids[b[kept]]})
 
 
@@ -253,95 +256,122 @@ def _exact_links(group: pd.DataFrame) -> pd.DataFrame | None:
     a, b = np.nonzero(linked)
     a, b = left[a], right[b]
     kept = _forest(a, b, len(group))
-    ids = group["doc"].to_numpy()
+    ids = group["node"].to_numpy()
     some = np.flatnonzero(n)
     counts = pd.DataFrame({"src": ids[some], "dst": ids[some], "n": n[some]})
     return pd.concat([counts, pd.DataFrame({"src": ids[a[kept]], "dst": ids[b[kept]], "n": 0})])
 
 
 def fingerprints(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc`` and ``same``, a 128-bit key of its shingle set; null for texts without words."""
+    """``doc``, ``text_key`` and ``same``, a 128-bit key of its shingle set; null for texts without words."""
+    kind = docs.schema[doc].dataType
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
             same = [xxhash.xxh128_digest(s.tobytes()) if len(s) else None for s in sets]
             signed = [signature(s).tobytes() if len(s) else None for s in sets]
-            yield pd.DataFrame({"doc": batch["doc"], "same": same, "signature": signed})
+            yield pd.DataFrame({"doc": batch["doc"], "text_key": batch["text_key"], "same": same, "signature": signed})
 
-    rows = docs.where(F.col(doc).isNotNull()).select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-    return rows.mapInPandas(keys, "doc long, same binary, signature binary")
+    # As text, because pandas would turn whole numbers among nulls into floating-point ones.
+    rows = docs.select(F.col(doc).cast("string").alias("doc"), text_key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
+    return rows.mapInPandas(keys, "doc string, text_key long, same binary, signature binary").withColumn("doc", F.col("doc").cast(kind))
 
 
-def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc``, ``class_id`` and ``n_links``.
+def classified(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``doc``, ``text_key``, ``n_links`` and ``leader``.
 
-    ``class_id`` is the smallest identifier among the documents it is linked with, directly or
-    through others; ``n_links`` counts the documents of similarity 0.8 or more, copies included.
+    ``leader`` holds the ``doc`` and ``text_key`` of the document that stands for the class.
     """
     marked = staged(fingerprints(docs, doc, text), "near_duplicates")
     classes = (
         marked.where(F.col("same").isNotNull())
         .groupBy("same")
-        .agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("signature").alias("signature"))
+        .agg(
+            F.min(F.struct(F.col("doc").isNull().alias("nameless"), "doc", "text_key")).alias("first"),
+            F.count(F.lit(1)).alias("copies"),
+            F.any_value("signature").alias("signature"),
+        )
     )
-    kinds = staged(classes, "near_duplicates")
-    reps = kinds.select(F.col("first").alias("doc"), "copies", "signature")
+    kinds = staged(classes.withColumn("node", F.monotonically_increasing_id()), "near_duplicates")
+    reps = kinds.select("node", "copies", "signature")
 
     width = 4 * ROWS
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * width + 1, F.lit(width)))
     )
-    buckets = _chunk_pairs(reps.select("doc", F.explode(bands).alias("bucket")), ["bucket"], "doc")
+    buckets = _chunk_pairs(reps.select("node", F.explode(bands).alias("bucket")), ["bucket"], "node")
     pair = [F.col("pair")[0].alias("low"), F.col("pair")[1].alias("high"), "chunk"]
-    met = buckets.select("doc", "bucket", *pair).join(reps.select("doc", "signature"), "doc")
+    met = buckets.select("node", "bucket", *pair).join(reps.select("node", "signature"), "node")
     likely = _grouped(met, ["bucket", "low", "high"], _likely_links, "src long, dst long")
     clusters = staged(connected_components(likely), "near_duplicates")
 
-    members = reps.join(clusters, F.col("doc") == F.col("node")).select("doc", "copies", "signature", F.col("component").alias("cluster"))
-    dealt = _chunk_pairs(members, ["cluster"], "doc").select("doc", "copies", "signature", "cluster", *pair)
-    texts = docs.where(F.col(doc).isNotNull()).select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = staged(texts.join(members.select("doc"), "doc", "left_semi").mapInPandas(_with_shingles, "doc long, shingles binary"), "near_duplicates")
+    members = kinds.join(clusters, "node").withColumnRenamed("component", "cluster")
+    dealt = _chunk_pairs(members.select("node", "copies", "signature", "cluster"), ["cluster"], "node")
+    wanted = members.select("node", F.col("first.doc").alias("_doc"), F.col("first.text_key").alias("_key"))
+    texts = docs.select(F.col(doc).alias("doc"), text_key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
+    chosen = texts.join(wanted, F.col("doc").eqNullSafe(F.col("_doc")) & F.col("text_key").eqNullSafe(F.col("_key")))
+    sets = staged(chosen.select("node", "text").mapInPandas(_with_shingles, "node long, shingles binary"), "near_duplicates")
     links = staged(
         _grouped(
-            dealt.join(sets.groupBy("doc").agg(F.any_value("shingles").alias("shingles")), "doc"),
+            dealt.select("node", "copies", "signature", "cluster", *pair).join(
+                sets.groupBy("node").agg(F.any_value("shingles").alias("shingles")), "node"
+            ),
             ["cluster", "low", "high"],
             _exact_links,
             "src long, dst long, n long",
         ),
         "near_duplicates",
     )
-    joined = connected_components(links.where("src != dst").select("src", "dst"))
-    near = links.where("src = dst").groupBy(F.col("src").alias("first")).agg(F.sum("n").alias("n"))
-    resolved = attach(attach(kinds.select("same", "first", "copies"), near, "first"), joined.withColumnRenamed("node", "first"), "first")
-    known = resolved.select(
-        "same",
-        F.coalesce("component", "first").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+    joined = staged(connected_components(links.where("src != dst").select("src", "dst")), "near_duplicates")
+    leaders = joined.join(kinds.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("leader"))
+    led = joined.join(leaders.repartition(F.xxhash64("component")), "component").select("node", "leader")
+    near = links.where("src = dst").groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("n"))
+    known = attach(attach(kinds.select("same", "node", "first", "copies"), near, "node"), led, "node").select(
+        "same", F.coalesce("leader", "first").alias("leader"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links")
     )
+    alone = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "text_key")
     return marked.join(known, "same", "left").select(
-        F.col("doc").alias(doc), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+        "doc", "text_key", F.coalesce("leader", alone).alias("leader"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 
 
+def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``doc``, ``class_id`` and ``n_links``.
+
+    ``class_id`` is the smallest identifier among the documents it is linked with, directly or
+    through others; ``n_links`` counts the documents of similarity 0.8 or more, copies included.
+    """
+    return classified(docs, doc, text).select(F.col("doc").alias(doc), F.col("leader.doc").alias("class_id"), "n_links")
+
+
 def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"doc": batch["doc"], "shingles": [shingles(t).tobytes() for t in batch["text"]]})
+        yield pd.DataFrame({"node": batch["node"], "shingles": [shingles(t).tobytes() for t in batch["text"]]})
 
 
 def without_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest identifier.
 
-    Of rows that repeat an identifier and text one stays.  Rows with a null identifier all stay.
+    Of rows that repeat an identifier and text one stays.  Texts that share an identifier are judged one by one.
     """
-    known = staged(near_duplicates(docs, doc, text), "near_duplicates")
-    gone = known.where(F.col(doc) != F.col("class_id")).select(doc).distinct()
-    repeated = staged(known.groupBy(doc).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(doc), "near_duplicates")
-    left = docs.join(gone, doc, "left_anti").select(*docs.columns)
+    known = staged(classified(docs, doc, text), "near_duplicates")
+    keys = ["doc", "text_key"]
+    is_leader = F.col("doc").eqNullSafe(F.col("leader.doc")) & F.col("text_key").eqNullSafe(F.col("leader.text_key"))
+    gone = known.where(~is_leader).select(*keys).distinct()
+    repeated = staged(known.where(is_leader).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys), "near_duplicates")
+    rows = docs.select(F.col(doc).alias("doc"), text_key(F.col(text)).alias("text_key"), F.struct("*").alias("row"))
+    left = _among(rows, gone, "left_anti")
     if repeated.isEmpty():  # saves shuffling the texts again
-        return left
-    once = left.join(repeated, doc, "left_semi").dropDuplicates([doc, text])
-    return left.join(repeated, doc, "left_anti").unionByName(once).select(*docs.columns)
+        return left.select("row.*")
+    once = _among(left, repeated, "left_semi").dropDuplicates(keys)
+    return _among(left, repeated, "left_anti").unionByName(once).select("row.*")
+
+
+def _among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose identifier and text are (``left_semi``) or aren't (``left_anti``) in ``keys``; nulls match."""
+    sought = keys.toDF("_doc", "_key")
+    return rows.join(sought, F.col("doc").eqNullSafe(F.col("_doc")) & F.col("text_key").eqNullSafe(F.col("_key")), how)
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -57,6 +57,26 @@ def test_near_duplicates_match_brute_force_with_split_groups(spark, monkeypatch)
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(set(classes))
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_texts_that_share_an_identifier_are_judged_one_by_one(spark, kind):
+    big = (1 << 60) + 1  # a floating-point number would lose its last digit
+    rows = [(1, prose(1)), (2, edited(prose(1), 3)), (2, prose(2)), (None, prose(3)), (None, edited(prose(3), 5)), (big, prose(3)), (None, prose(4))]
+    rows += [(None, None), (4, ""), (4, "")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, text_key string, leader string")
+    docs = docs.withColumn("doc_id", docs["doc_id"].cast(kind))
+    classes = near_duplicates.near_duplicates(docs).collect()
+    found = sorted((str(r[0]), str(r[1]), r[2]) for r in classes)
+    assert found == sorted([
+        ("1", "1", 1), ("2", "1", 1), ("2", "2", 0), ("None", str(big), 2), ("None", str(big), 2), (str(big), str(big), 2),
+        ("None", "None", 0), ("None", "None", 0), ("4", "4", 0), ("4", "4", 0),
+    ])
+    left = near_duplicates.without_near_duplicates(docs)
+    assert left.schema == docs.schema
+    kept = sorted((str(r["doc_id"]), r["text"] or "") for r in left.collect())
+    assert kept == sorted([("1", prose(1)), ("2", prose(2)), (str(big), prose(3)), ("None", prose(4)), ("None", ""), ("4", "")])
+    assert near_duplicates.without_near_duplicates(docs.limit(0)).collect() == []
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     rng = np.random.default_rng(1)
     shared = rng.integers(0, 1 << 62, 900, dtype=np.uint64)
