@@ -12,13 +12,17 @@ Arguments are checked against the tool's schema and every link is written as can
 * ``no_result``, ``no_call``: one without the other, also where an identifier is null.
 * ``cyclic``: the call waits for itself through others; its depth is null.
 
-Of repeated calls or results with one identifier the first (by turn, then content) counts.
-A call that waits for an unknown one waits for nothing.
+* ``repeated``: a call or result whose identifier an earlier one (by turn, then content) already has.
+
+Exact copies of a call or result are one.  A call that waits for an unknown one waits for nothing.
+Columns other than those named play no part, whatever their names; empty tables give an empty one.
+A schema with a keyword that can't be checked is refused before anything runs.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,36 +33,92 @@ from landledger.operators.numbering import asc_nulls_last, number_rows
 from landledger.session import staged
 
 KEYS = ["conv_id", "call_id"]
-TYPES = {
-    "string": str,
-    "integer": int,
-    "number": (int, float),
-    "boolean": bool,
-    "array": list,
-    "object": dict,
-    "null": type(None),
+TYPES = {"string": str, "boolean": bool, "array": list, "object": dict, "null": type(None)}
+#: Keywords of JSON schemas that are checked, and those that only describe.
+CHECKED = {
+    "type", "enum", "const", "required", "properties", "additionalProperties", "items", "anyOf", "oneOf", "allOf", "not", "$ref",
+    "pattern", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minLength", "maxLength", "minItems", "maxItems",
+}
+DESCRIPTIVE = {"title", "description", "default", "examples", "format", "deprecated", "$schema", "$id", "$comment", "$defs", "definitions"}
+#: Keyword -> what it compares (a size or the number itself) and whether the value then is too far off.
+LIMITS = {
+    "minimum": (float, lambda n, limit: n < limit),
+    "maximum": (float, lambda n, limit: n > limit),
+    "exclusiveMinimum": (float, lambda n, limit: n <= limit),
+    "exclusiveMaximum": (float, lambda n, limit: n >= limit),
+    "minLength": (str, lambda n, limit: n < limit),
+    "maxLength": (str, lambda n, limit: n > limit),
+    "minItems": (list, lambda n, limit: n < limit),
+    "maxItems": (list, lambda n, limit: n > limit),
 }
 
 
-def schema_errors(value: object, schema: dict, place: str = "$") -> list[str]:
-    """Where ``value`` departs from a JSON schema; types, enum, required, properties and items count."""
-    expected = schema.get("type")
-    if expected and (not isinstance(value, TYPES[expected]) or (isinstance(value, bool) and expected != "boolean")):
-        return [f"{place}: not of type {expected}"]
-    errors = []
-    if "enum" in schema and value not in schema["enum"]:
+def unknown_keywords(schema: dict | bool) -> set[str]:
+    """Keywords anywhere in ``schema`` that :func:`schema_errors` can't check."""
+    if isinstance(schema, bool):
+        return set()
+    parts = [part for key in ("properties", "$defs", "definitions") for part in schema.get(key, {}).values()]
+    parts += [part for key in ("anyOf", "oneOf", "allOf") for part in schema.get(key, [])]
+    parts += [schema[key] for key in ("items", "additionalProperties", "not") if key in schema]
+    return (set(schema) - CHECKED - DESCRIPTIVE).union(*map(unknown_keywords, parts))
+
+
+def is_number(value: object) -> bool:
+    return isinstance(value, (int, float)) and not isinstance(value, bool)
+
+
+def has_type(value: object, name: str) -> bool:
+    """Whether ``value`` is of a JSON type; 5.0 is an integer there, true is no number."""
+    if name in ("number", "integer"):
+        return is_number(value) and (name == "number" or value == int(value))
+    return isinstance(value, TYPES[name])
+
+
+def referred(root: dict | bool, pointer: str) -> dict | bool:
+    """The part of ``root`` that a reference such as ``#/$defs/place`` names."""
+    part = root
+    for name in pointer.lstrip("#").split("/")[1:]:
+        part = part[name.replace("~1", "/").replace("~0", "~")]
+    return part
+
+
+def schema_errors(value: object, schema: dict | bool, place: str = "$", root: dict | bool | None = None) -> list[str]:
+    """Where ``value`` departs from a JSON schema, by the keywords in ``CHECKED``."""
+    if isinstance(schema, bool):
+        return [] if schema else [f"{place}: not allowed"]
+    root = schema if root is None else root
+    expected = schema.get("type", [])
+    names = [expected] if isinstance(expected, str) else expected
+    if names and not any(has_type(value, name) for name in names):
+        return [f"{place}: not of type {' or '.join(names)}"]
+    errors = schema_errors(value, referred(root, schema["$ref"]), place, root) if "$ref" in schema else []
+    same = canonical(value)
+    if "enum" in schema and same not in map(canonical, schema["enum"]) or "const" in schema and same != canonical(schema["const"]):
         errors.append(f"{place}: not one of the allowed values")
+    for part in schema.get("allOf", []):
+        errors += schema_errors(value, part, place, root)
+    for keyword, fits in (("anyOf", lambda n: n > 0), ("oneOf", lambda n: n == 1)):
+        if keyword in schema and not fits(sum(not schema_errors(value, part, place, root) for part in schema[keyword])):
+            errors.append(f"{place}: doesn't fit {keyword}")
+    if "not" in schema and not schema_errors(value, schema["not"], place, root):
+        errors.append(f"{place}: not allowed")
+    if isinstance(value, str) and "pattern" in schema and not re.search(schema["pattern"], value):
+        errors.append(f"{place}: doesn't match {schema['pattern']}")
+    for keyword, (kind, too_far) in LIMITS.items():
+        if keyword in schema and (is_number(value) if kind is float else isinstance(value, kind)):
+            if too_far(value if kind is float else len(value), schema[keyword]):
+                errors.append(f"{place}: breaks {keyword} {schema[keyword]}")
     if isinstance(value, dict):
         known = schema.get("properties", {})
         errors += [f"{place}.{name}: missing" for name in schema.get("required", []) if name not in value]
         for name, part in value.items():
-            if name in known:
-                errors += schema_errors(part, known[name], f"{place}.{name}")
-            elif schema.get("additionalProperties") is False:
+            if name not in known and schema.get("additionalProperties") is False:
                 errors.append(f"{place}.{name}: unknown")
+            else:
+                errors += schema_errors(part, known.get(name, schema.get("additionalProperties", True)), f"{place}.{name}", root)
     if isinstance(value, list) and "items" in schema:
         for i, part in enumerate(value):
-            errors += schema_errors(part, schema["items"], f"{place}[{i}]")
+            errors += schema_errors(part, schema["items"], f"{place}[{i}]", root)
     return errors
 
 
@@ -114,30 +174,48 @@ def _first(rows: DataFrame, *values: str) -> DataFrame:
     return named.groupBy(*KEYS).agg(F.min(F.struct("turn", *values)).alias("_first")).select(*KEYS, "_first.*")
 
 
+def _repeats(rows: DataFrame, *values: str) -> DataFrame:
+    """The rows that :func:`_first` passes over, exact copies of its choice aside."""
+    counts = rows.dropna(subset=KEYS).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+    repeated = staged(counts.where("n > 1").select(*KEYS), "tool_calls")  # so small as a rule that no text is shuffled
+    several = rows.join(repeated, KEYS, "left_semi").distinct()
+    first = several.groupBy(*KEYS).agg(F.min(F.struct("turn", *values)).alias("_first")).repartition(F.xxhash64(*KEYS))
+    return several.join(first, KEYS).where(~F.struct("turn", *values).eqNullSafe(F.col("_first"))).drop("_first")
+
+
 def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per call or result, linked where both exist.
 
     ``calls`` have ``conv_id``, ``call_id``, ``turn``, ``name``, ``arguments`` (JSON text) and
     ``after`` (the call they wait for, or null); ``results`` have ``conv_id``, ``call_id``, ``turn``
-    and ``content``.  Returned are ``conv_id``, ``position`` (from 1; null without an identifier),
+    and ``content``.  Returned are ``conv_id``, ``position`` (from 1; null without an identifier and for repeats),
     ``call_id``, ``depth``, ``status``, ``message`` (canonical JSON) and ``errors``.
     """
+    if unknown := set().union(*map(unknown_keywords, schemas.values())):
+        raise ValueError(f"keywords of tool schemas that can't be checked: {', '.join(sorted(unknown))}")
+    calls = calls.select(*KEYS, "turn", "name", "arguments", "after")
+    results = results.select(*KEYS, "turn", "content")
     asked = staged(_first(calls, "name", "arguments", "after").withColumn("asked", F.lit(True)), "tool_calls")
     answered = _first(results, "content").withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
     both = asked.drop("after").join(answered, KEYS, "full").join(depths(asked), KEYS, "left")
     linked = both.withColumn("turn", F.coalesce("turn", "result_turn"))
     order = ["conv_id", *[asc_nulls_last(c) for c in ("depth", "turn")], "call_id"]
     numbers = staged(number_rows(linked.select(*KEYS, "depth", "turn"), order, "number").select(*KEYS, "number"), "tool_calls")
-    first = numbers.groupBy("conv_id").agg(F.min("number").alias("first"))
+    # Dealt out anew: joined straight after its aggregate, a long conversation could not be split.
+    first = numbers.groupBy("conv_id").agg(F.min("number").alias("first")).repartition(F.xxhash64("conv_id"))
     places = numbers.join(first, "conv_id").select(*KEYS, (F.col("number") - F.col("first") + 1).alias("position"))
     nameless = F.col("conv_id").isNull() | F.col("call_id").isNull()
     rows = (
         linked.join(places, KEYS)
         .unionByName(calls.where(nameless).drop("after").withColumn("asked", F.lit(True)), allowMissingColumns=True)
         .unionByName(results.where(nameless).withColumn("answered", F.lit(True)), allowMissingColumns=True)
+        .withColumn("again", F.lit(False))
+        .unionByName(_repeats(calls, "name", "arguments", "after").drop("after").withColumn("again", F.lit(True)), allowMissingColumns=True)
+        .unionByName(_repeats(results, "content").withColumn("again", F.lit(True)), allowMissingColumns=True)
     )
     status = (
-        F.when(F.col("cyclic"), "cyclic")
+        F.when(F.col("again"), "repeated")
+        .when(F.col("cyclic"), "cyclic")
         .when(F.col("asked").isNull(), "no_call")
         .when(F.col("answered").isNull(), "no_result")
         .otherwise("linked")
