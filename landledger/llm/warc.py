@@ -2,14 +2,16 @@
 
 Every response yields a ``metadata`` record with its HTTP status, headers and digests and, when
 it holds text, a ``conversion`` record with its plain text.  Both name the response they refer
-to.  Identifiers derive from the response's, so a task that runs again writes the same records.
+to.  Identifiers derive from the response's and its content, so a task that runs again writes the same records.
 
 Transfer and content encodings are undone before the text is read; digests are those of the stored
 bytes.  A payload that doesn't have the encoding its headers name was stored decoded and is read as
 it is.  One in an encoding that can't be undone here, such as ``br``, yields no ``conversion`` record.
 
 A response without a block has an empty one.  HTML that is broken is read as browsers do, as far
-as the standard parser goes.  Repeated responses yield repeated records.
+as the standard parser goes.  Exact copies of a response are one, and responses that share an identifier
+but differ yield records of their own, so no two records have the same identifier.  Columns other than
+those named play no part; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.session import staged
+
 HIDDEN = {"script", "style", "noscript", "template", "head"}
 BREAKS = {"address", "article", "blockquote", "br", "dd", "div", "dt", "footer", "h1", "h2", "h3", "h4", "h5", "h6"} | {
     "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td", "th", "tr", "ul"
@@ -157,8 +161,9 @@ def derived(source_id: str, target_uri: str, date: str, block: bytes) -> Iterato
             body = content.decode("utf-8", errors="replace")
         text = plain_text(body) if "html" in kind.lower() else body
         blocks.append(("conversion", "text/plain; charset=utf-8", text.encode()))
+    source = " ".join([source_id, target_uri, date, digest(block)])
     for record_type, content_type, data in blocks:
-        record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {record_type}')}>"
+        record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {record_type}')}>"
         headers = [
             ("WARC-Type", record_type),
             ("WARC-Record-ID", record_id),
@@ -185,10 +190,22 @@ def derive_records(responses: DataFrame) -> DataFrame:
                 yield pd.DataFrame([record for row in rows for record in derived(*row)], columns=names)
 
     empty = F.lit("")
-    return responses.select(
+    rows = responses.select(
         *[F.coalesce(c, empty).alias(c) for c in ("record_id", "target_uri", "date")],
         F.coalesce("block", empty.cast("binary")).alias("block"),
-    ).mapInPandas(derive, RECORD_SCHEMA)
+    )
+    return without_copies(rows).mapInPandas(derive, RECORD_SCHEMA)
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with one of each; only those that may have copies are shuffled."""
+    content = F.xxhash64(*rows.columns)
+    counts = rows.groupBy(content.alias("_content")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = staged(counts.where("n > 1").select("_content"), "archive_records")
+    if repeated.isEmpty():
+        return rows
+    once = rows.join(repeated, content == F.col("_content"), "left_semi").distinct()
+    return rows.join(repeated, content == F.col("_content"), "left_anti").unionByName(once)
 
 
 def write_records(records: DataFrame, folder: str) -> None:
