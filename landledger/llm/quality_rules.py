@@ -30,8 +30,8 @@ IN_WORDS = r"[^\x20\x09-\x0D]"
 MEASURES = {"symbols_per_word": 0.05, "duplicate_line_share": 0.10, "word_length": 2.0, "capital_share": 0.10}
 #: A fence lies this many spreads (upper quartile minus median) above the upper quartile.
 FENCE = 4.0
-#: Groups with fewer documents use their language's merged sketch.
-MIN_GROUP = 200
+#: A group's own fence weighs as much as its language's when it has this many documents.
+EVEN_GROUP = 200
 
 
 def words_of(text: Column) -> Column:
@@ -125,6 +125,7 @@ def _fence(sketch: Column, least_spread: float) -> Column:
 def fences(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """One row per language and source: the upper fence of each measure.
 
+    The less a group holds, the more its fences lean towards those of its whole language.
     Documents that already fail a fixed limit are left out, so junk does not widen the fences.
     Only sketches (a few kB each) leave a task, however many documents a group has.
     """
@@ -137,10 +138,12 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source") -> D
         F.sum("n").alias("n"), *[F.kll_merge_agg_double(F.col(m)).alias(m) for m in MEASURES]
     )
 
+    own_weight = F.col("n") / (F.col("n") + EVEN_GROUP)
+    blended = F.struct(*[(own_weight * F.col("own")[m] + (1 - own_weight) * F.col("shared")[m]).alias(m) for m in MEASURES])
     limits = F.struct(*[_fence(F.col(m), spread).alias(m) for m, spread in MEASURES.items()])
     return attach(
         groups.select(lang, source, "n", limits.alias("own")), languages.select(lang, limits.alias("shared")), lang
-    ).select(lang, source, F.when(F.col("n") >= MIN_GROUP, F.col("own")).otherwise(F.col("shared")).alias("fence"))
+    ).select(lang, source, blended.alias("fence"))
 
 
 def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
