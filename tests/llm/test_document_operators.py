@@ -251,7 +251,8 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
         schemas,
     ).collect()
-    first = sorted((r for r in rows if r["conv_id"] == 1), key=lambda r: r["position"])
+    assert [(r["call_id"], r["message"]) for r in rows if r["status"] == "repeated"] == [("c3", '{"arguments":{},"call_id":"c3","name":"add"}')]
+    first = sorted((r for r in rows if r["conv_id"] == 1 and r["status"] != "repeated"), key=lambda r: r["position"])
     assert [(r["position"], r["call_id"], r["depth"]) for r in first] == [(i + 1, f"c{i}", i) for i in range(20)]
     assert first[3]["message"] == '{"arguments":{"a":3,"b":1},"call_id":"c3","content":"r3","name":"add"}'
     rest = {(r["conv_id"], r["call_id"]): r for r in rows if r["conv_id"] != 1}
@@ -269,6 +270,52 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert all(json.loads(r["message"]) for r in rows)
 
 
+def test_arguments_are_checked_by_common_schemas():
+    place = {"type": "object", "properties": {"lat": {"type": "number", "minimum": -90, "maximum": 90}}, "additionalProperties": {"type": "string"}}
+    schema = {
+        "$defs": {"place": place},
+        "type": "object",
+        "properties": {
+            "note": {"type": ["string", "null"], "maxLength": 3},
+            "n": {"type": "integer"},
+            "day": {"anyOf": [{"type": "string", "pattern": "^[0-9]{4}$"}, {"type": "integer"}]},
+            "at": {"$ref": "#/$defs/place"},
+            "flag": {"enum": [True, None]},
+        },
+    }
+    fine = [{"note": None}, {"note": "abc", "n": 5.0}, {"day": "2026"}, {"day": 7}, {"at": {"lat": 1, "name": "x"}}, {"flag": True}, {"more": 1}]
+    wrong = [{"note": 1}, {"note": "abcd"}, {"n": 5.5}, {"n": True}, {"day": "x"}, {"at": {"lat": 91}}, {"at": {"name": 1}}, {"flag": 1}]
+    assert [tool_calls.schema_errors(value, schema) for value in fine] == [[]] * len(fine)
+    assert [len(tool_calls.schema_errors(value, schema)) for value in wrong] == [1] * len(wrong)
+    assert tool_calls.unknown_keywords(schema) == set()
+    assert tool_calls.unknown_keywords({"items": {"uniqueItems": True}}) == {"uniqueItems"}
+
+
+def test_repeated_calls_are_kept_and_other_columns_ignored(spark):
+    # Made-up calls and results that share one identifier.
+    calls = [(1, "a", 1, "add", "{}", None), (1, "a", 1, "add", "{}", None), (1, "a", 3, "add", '{"x":1}', None), (1, "b", 4, "add", "{}", None)]
+    results = [(1, "a", 2, "one"), (1, "a", 5, "two")]
+    asked = spark.createDataFrame([(*c, True, "deep", 9) for c in calls], "conv_id long, call_id string, turn long, name string, arguments string, after string, answered boolean, depth string, number long")
+    answered = spark.createDataFrame([(*r, "clash", 1) for r in results], "conv_id long, call_id string, turn long, content string, name string, asked int")
+    rows = tool_calls.link_calls(asked, answered, {"add": {}}).collect()
+    assert sorted((r["call_id"], r["status"], r["position"] or 0, r["message"]) for r in rows) == [
+        ("a", "linked", 1, '{"arguments":{},"call_id":"a","content":"one","name":"add"}'),
+        ("a", "repeated", 0, '{"arguments":{"x":1},"call_id":"a","name":"add"}'),
+        ("a", "repeated", 0, '{"call_id":"a","content":"two"}'),
+        ("b", "no_result", 2, '{"arguments":{},"call_id":"b","name":"add"}'),
+    ]
+    assert tool_calls.link_calls(asked.limit(0), answered.limit(0), {}).collect() == []
+
+
+def test_archive_records_have_identifiers_of_their_own(spark):
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\n"
+    rows = [("<urn:uuid:1>", "http://a/", "", head + b"a"), ("<urn:uuid:1>", "http://a/", "", head + b"b"), (None, None, None, head), (None, "http://a/", None, head)]
+    responses = spark.createDataFrame([(*r, "x") for r in rows + rows[:2]], "record_id string, target_uri string, date string, block binary, _content string")
+    records = warc.derive_records(responses).collect()
+    assert len(records) == len({r["record_id"] for r in records}) == 8
+    assert warc.derive_records(responses.limit(0)).collect() == []
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
     passage = prose(900, 12)
     junk = " ".join(f"{w}###" for w in prose(901).split())
