@@ -198,14 +198,12 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
-    """``rows`` with one of each; only those that may have copies are shuffled."""
-    content = F.xxhash64(*rows.columns)
-    counts = rows.groupBy(content.alias("_content")).agg(F.count(F.lit(1)).alias("n"))
-    repeated = staged(counts.where("n > 1").select("_content"), "archive_records")
+    """``rows`` with one of each; only those that share their identifier are shuffled."""
+    counts = rows.groupBy("record_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = staged(counts.where("n > 1").select("record_id"), "archive_records")
     if repeated.isEmpty():
         return rows
-    once = rows.join(repeated, content == F.col("_content"), "left_semi").distinct()
-    return rows.join(repeated, content == F.col("_content"), "left_anti").unionByName(once)
+    return rows.join(repeated, "record_id", "left_anti").unionByName(rows.join(repeated, "record_id", "left_semi").distinct())
 
 
 def write_records(records: DataFrame, folder: str) -> None:
