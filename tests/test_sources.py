@@ -7,7 +7,7 @@ from itertools import chain, islice
 import pytest
 from pyspark.sql import functions as F
 
-from landledger.sources.metadata import apply_field_aliases, domain_usage, with_field_metadata
+from landledger.sources.metadata import apply_field_aliases, domain_usage, values_outside_domains, with_field_metadata
 from landledger.sources.tables import TableNotFound, read_table, scan_table
 from landledger.sources.workbooks import elements, ingest_workbooks, read_workbook_cells
 
@@ -96,6 +96,17 @@ def test_domain_usage_reads_footers(spark):
     assert [tuple(r) for r in domain_usage(datasets).collect()] == [("t1", "table", "use", "KullanimDomain")]
 
 
+def test_only_doubtful_row_groups_are_read(spark, tmp_path):
+    values = [["K"] * 5, [None] * 5, ["K", "X", None, "L", "X"], ["X"] * 5, ["K", "L", "K", "L", "K"]]
+    for i, part in enumerate(values):  # one file and row group each
+        df = spark.createDataFrame([(v, "n") for v in part], "use string, note string").coalesce(1)
+        with_field_metadata(df, "domain", {"use": "Uses", "note": "Notes"}).write.mode("append").parquet(f"{tmp_path}/t/part={i}")
+    datasets = spark.createDataFrame([("t", "table", f"{tmp_path}/t")], "dataset string, kind string, path string")
+    codes = spark.createDataFrame([("Uses", "K"), ("Uses", "L")], "domain string, code string")
+    found = {tuple(r) for r in values_outside_domains(datasets, codes).collect()}
+    assert found == {("t", "table", "use", "Uses", 7, 5, 3), ("t", "table", "note", "Notes", None, None, None)}
+
+
 def test_missing_table_raises(spark):
     with pytest.raises(TableNotFound):
         read_table(spark, "/tmp/no-such-folder-for-tables", "parcels")
