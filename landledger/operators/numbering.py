@@ -82,6 +82,8 @@ def _normalised(df: DataFrame, keys: list[OrderKey]) -> list[tuple[str, Column]]
 
 
 POSITION_BITS = 33
+# A task sorts whole rows, remarks and all, so this bounds its memory: about 70 MB for parcels.
+ROWS_PER_BUCKET = 100_000
 
 
 def positioned(df: DataFrame, order_by: list[OrderKey | str], n_buckets: int) -> tuple[DataFrame, list[str]]:
@@ -108,7 +110,7 @@ def number_rows(
     order_by: list[OrderKey | str],
     name: str = "seq_no",
     start: int = 1,
-    rows_per_bucket: int = 2_000_000,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = 100_000,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... in the given order; the last key must be unique.

@@ -48,3 +48,15 @@ def test_numbering_splits_a_hot_sort_key(spark):
     bucket = F.shiftright(F.col("_pos"), N.POSITION_BITS)
     sizes = [r["count"] for r in fixed.groupBy(bucket.alias("b")).count().collect()]
     assert max(sizes) < 3 * (30_000 / len(sizes)), sizes
+
+
+def test_numbering_deals_long_tables_to_many_tasks(spark, monkeypatch):
+    sizes = []
+
+    def measured(df, job):
+        sizes.extend(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+        return df.sparkSession.createDataFrame([], df.schema)
+
+    monkeypatch.setattr(N, "staged", measured)
+    N.number_rows(spark.range(1_000_000).withColumnRenamed("id", "row_id"), ["row_id"])
+    assert sum(sizes) == 1_000_000 and max(sizes) < 200_000, sizes
