@@ -19,9 +19,11 @@ from landledger.functions.formats import (
 )
 from landledger.operators.latest import latest_per_key
 from landledger.operators.numbering import OrderKey, number_rows
+from landledger.session import staged
 from landledger.sources.tables import MONEY, read_table
 
 LATE_AFTER_DAYS = 90
+PAYMENTS_PER_PART = 100_000
 
 
 def latest_payment_per_lease(payments: DataFrame, nulls_win: bool = False) -> DataFrame:
@@ -80,18 +82,38 @@ def normalised_guid(c):
     return F.upper(F.regexp_replace(F.trim(c), r"^\{|\}$", ""))
 
 
-def orphan_payments(payments: DataFrame, leases: DataFrame) -> DataFrame:
-    """Payments naming a GUID no lease has, flagged when a normalised spelling would match."""
-    lease_guids = leases.where(F.col("contract_guid").isNotNull()).select("contract_guid").distinct()
-    normal_guids = lease_guids.select(normalised_guid(F.col("contract_guid")).alias("_norm")).distinct()
-    orphan_guids = _paid_guids(payments).join(
-        lease_guids, F.col("related_guid") == F.col("contract_guid"), "left_anti"
+def orphan_payments(payments: DataFrame, leases: DataFrame, payments_per_part: int = PAYMENTS_PER_PART) -> DataFrame:
+    """Payments naming a GUID no lease has, flagged when a normalised spelling would match.
+
+    One lookup answers both: the spellings that leases use for a normalised GUID.  Payments
+    stream past a hash table of these and are never sorted.  Those of a busy contract are
+    dealt out in parts, each with its own copy of the spellings, so no task gets them all.
+    """
+    named = payments.where(F.col("related_guid").isNotNull())
+    # At most one contract for every ``payments_per_part`` payments.
+    busy = staged(
+        named.groupBy(F.col("related_guid").alias("_guid"))
+        .agg(F.ceil(F.count(F.lit(1)) / payments_per_part).cast("int").alias("_parts"))
+        .where(F.col("_parts") > 1),
+        "orphan_payments",
+    )
+    copies = busy.groupBy(normalised_guid(F.col("_guid")).alias("_norm")).agg(F.max("_parts").alias("_copies"))
+    spellings = (
+        leases.where(F.col("contract_guid").isNotNull())
+        .groupBy(normalised_guid(F.col("contract_guid")).alias("_norm"))
+        .agg(F.collect_set("contract_guid").alias("_spellings"))
+        .join(F.broadcast(copies), "_norm", "left")
+        .select("_norm", "_spellings", F.explode(F.sequence(F.lit(0), F.coalesce("_copies", F.lit(1)) - 1)).alias("_part"))
     )
-    flagged = orphan_guids.join(
-        normal_guids.withColumn("_near", F.lit(True)), normalised_guid(F.col("related_guid")) == F.col("_norm"), "left"
-    ).select(F.col("related_guid").alias("_orphan"), F.coalesce("_near", F.lit(False)).alias("near_match"))
-    return payments.join(flagged, payments["related_guid"] == flagged["_orphan"], "inner").select(
-        "row_id", "global_id", "related_guid", "amount", "near_match"
+    dealt = named.join(F.broadcast(busy), F.col("related_guid") == F.col("_guid"), "left").select(
+        "row_id", "global_id", "related_guid", "amount", normalised_guid(F.col("related_guid")).alias("_norm"),
+        F.pmod(F.xxhash64("row_id"), F.coalesce("_parts", F.lit(1))).cast("int").alias("_part"),
+    )
+    near_match = F.col("_spellings").isNotNull()
+    return (
+        dealt.join(spellings.hint("shuffle_hash"), ["_norm", "_part"], "left")
+        .where(~near_match | ~F.array_contains("_spellings", F.col("related_guid")))
+        .select("row_id", "global_id", "related_guid", "amount", near_match.alias("near_match"))
     )
 
 

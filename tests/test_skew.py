@@ -37,6 +37,23 @@ def test_latest_payment_with_hot_contract(spark):
     assert partial, plan
 
 
+def test_orphan_payments_deal_a_hot_contract_to_many_tasks(spark):
+    pays = _hot_payments(spark)
+    lets = spark.createDataFrame([(1, " {hot}"), (2, "{G5}"), (3, "{g6}"), (4, "{G6}"), (5, None)], "row_id long, contract_guid string")
+    one_task_each = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in one_task_each}
+    try:
+        for k, v in one_task_each.items():
+            spark.conf.set(k, v)
+        got = leases.orphan_payments(pays, lets, payments_per_part=500).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = {r.row_id: r.related_guid == "{HOT}" for r in pays.collect() if r.related_guid not in ("{G5}", "{G6}")}
+    assert len(got) == len(want) and {r.row_id: r.near_match for r in got} == want
+    assert len({r.task for r in got if r.related_guid == "{HOT}"}) > 4
+
+
 def test_numbering_splits_a_hot_sort_key(spark):
     df = spark.range(30_000).select(
         (F.col("id") + 1).alias("row_id"),
