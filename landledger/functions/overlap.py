@@ -157,3 +157,99 @@ def interiors_overlap(ea: np.ndarray, eb: np.ndarray) -> bool:
     if len(near_a) and len(near_b) and _proper_crossing(near_a, near_b):
         return True
     return _one_way(a, b) or _one_way(b, a)
+
+
+def all_edges(xs: np.ndarray, ys: np.ndarray, ring_sizes: np.ndarray, rings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``ring_edges`` of many shapes at once: their edges one after another, and where each shape's begin.
+
+    ``ring_sizes`` are those of all shapes in turn; ``rings`` is each shape's number of rings.
+    """
+    ring_sizes = ring_sizes.astype(np.int64)
+    ends = np.cumsum(ring_sizes)
+    following = np.arange(1, len(xs) + 1)
+    filled = ring_sizes > 0
+    following[ends[filled] - 1] = (ends - ring_sizes)[filled]
+    edges = np.column_stack([xs, ys, xs[following], ys[following]])
+    keep = (edges[:, 0] != edges[:, 2]) | (edges[:, 1] != edges[:, 3])
+    shape = np.repeat(np.repeat(np.arange(len(rings)), rings), ring_sizes)[keep]
+    return edges[keep], np.searchsorted(shape, np.arange(len(rings) + 1))
+
+
+def spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each range of ``count`` numbers from ``first``: its index and number, range after range."""
+    owner = np.repeat(np.arange(len(count)), count)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + first[owner]
+
+
+def pairs_overlap(edges: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``interiors_overlap`` of many pairs of shapes, given by their indices in ``all_edges``.
+
+    Outlines that touch without crossing are left to ``interiors_overlap``; the other pairs
+    are decided together by the same rules.
+    """
+    sizes = np.diff(starts)
+    work = np.cumsum((sizes[a] + sizes[b]) ** 2)
+    out = np.zeros(len(a), dtype=bool)
+    begin = 0
+    while begin < len(a):
+        end = max(begin + 1, int(np.searchsorted(work, (work[begin - 1] if begin else 0) + MAX_CELLS, "right")))
+        if end == begin + 1:
+            i, j = a[begin], b[begin]
+            out[begin] = interiors_overlap(edges[starts[i]:starts[i + 1]], edges[starts[j]:starts[j + 1]])
+        else:
+            out[begin:end] = _pairs_block(edges, starts, sizes, a[begin:end], b[begin:end])
+        begin = end
+    return out
+
+
+def _pairs_block(edges, starts, sizes, a, b) -> np.ndarray:
+    solid = (sizes[a] >= 3) & (sizes[b] >= 3)
+    # Every edge of the first shape with every edge of the second, if their boxes meet.
+    pair, ea = spread(starts[a], np.where(solid, sizes[a], 0))
+    row, eb = spread(starts[b][pair], sizes[b][pair])
+    pair, ea = pair[row], ea[row]
+    low, high = np.minimum(edges[:, :2], edges[:, 2:]), np.maximum(edges[:, :2], edges[:, 2:])
+    pad = 1e-9 * (1 + (high - low).max(axis=1, initial=0))
+    meet = np.ones(len(pair), dtype=bool)
+    for axis in (0, 1):
+        meet &= (low[ea, axis] - pad[ea] <= high[eb, axis] + pad[eb]) & (low[eb, axis] - pad[eb] <= high[ea, axis] + pad[ea])
+    pair, p, q = pair[meet], edges[ea[meet]], edges[eb[meet]]
+    pdx, pdy, qdx, qdy = p[:, 2] - p[:, 0], p[:, 3] - p[:, 1], q[:, 2] - q[:, 0], q[:, 3] - q[:, 1]
+    tol = COLLINEAR_EPS * np.hypot(pdx, pdy) * np.hypot(qdx, qdy)
+    d1 = _cross(pdx, pdy, q[:, 0] - p[:, 0], q[:, 1] - p[:, 1])
+    d2 = _cross(pdx, pdy, q[:, 2] - p[:, 0], q[:, 3] - p[:, 1])
+    d3 = _cross(qdx, qdy, p[:, 0] - q[:, 0], p[:, 1] - q[:, 1])
+    d4 = _cross(qdx, qdy, p[:, 2] - q[:, 0], p[:, 3] - q[:, 1])
+    crossing = (np.minimum(d1, d2) < -tol) & (np.maximum(d1, d2) > tol) & (np.minimum(d3, d4) < -tol) & (np.maximum(d3, d4) > tol)
+    out = np.zeros(len(a), dtype=bool)
+    out[pair[crossing]] = True
+    # An end that lies on the other edge, or nearly: the outlines may touch.
+    near = 1e-9 * (np.hypot(pdx, pdy) + np.hypot(qdx, qdy)) ** 2
+    touching = np.zeros(len(a), dtype=bool)
+    touching[pair[np.minimum.reduce([np.abs(d) for d in (d1, d2, d3, d4)]) <= near]] = True
+    for k in np.flatnonzero(touching & ~out):
+        out[k] = interiors_overlap(edges[starts[a[k]]:starts[a[k] + 1]], edges[starts[b[k]]:starts[b[k] + 1]])
+    apart = np.flatnonzero(solid & ~out & ~touching)
+    for one, other in ((a, b), (b, a)):
+        apart = apart[~out[apart]]
+        out[apart[_any_inside(edges, starts, sizes, one[apart], other[apart])]] = True
+    return out
+
+
+def _any_inside(edges, starts, sizes, a, b) -> np.ndarray:
+    """Which pairs have a point just inside the first shape's outline that lies in the second."""
+    pair, e = spread(starts[a], sizes[a])
+    x0, y0, x1, y1 = (edges[e] - np.tile(edges[starts[a], :2], 2)[pair]).T
+    dx, dy = x1 - x0, y1 - y0
+    px, py = x0 + dx / 2, y0 + dy / 2
+    px, py = np.concatenate([px - PROBE_OFFSET * dy, px + PROBE_OFFSET * dy]), np.concatenate([py + PROBE_OFFSET * dx, py - PROBE_OFFSET * dx])
+    pair = np.tile(pair, 2)
+    for shape in (b, a):
+        probe, e = spread(starts[shape][pair], sizes[shape][pair])
+        x0, y0, x1, y1 = (edges[e] - np.tile(edges[starts[a], :2], 2)[pair[probe]]).T
+        straddles = (y0 > py[probe]) != (y1 > py[probe])
+        probe, x0, y0, x1, y1 = probe[straddles], x0[straddles], y0[straddles], x1[straddles], y1[straddles]
+        crossed = px[probe] < x0 + (py[probe] - y0) * (x1 - x0) / (y1 - y0)
+        within = np.bincount(probe[crossed], minlength=len(pair)) % 2 == 1
+        pair, px, py = pair[within], px[within], py[within]
+    return np.unique(pair)

@@ -20,10 +20,10 @@ How pairs are found without comparing everything with everything:
 3. A cell holding more than ``max_cell_rows`` features is split: its natives and visitors
    are hashed into chunks of that size, and each pair of chunks becomes its own task.  No
    task ever holds more than two chunks, however hot the cell.
-4. Rows are hash-partitioned and sorted by group, and one pandas pass per partition walks
-   the groups in order.  Each group sweeps its features by ``xmin``, tests bounding-box overlaps exactly, and keeps
-   a local union-find: a pair already joined is not tested again, and the task emits only
-   a spanning forest (fewer edges than rows), never all overlapping pairs.
+4. Rows are hash-partitioned and sorted by group, and one pandas pass per partition takes
+   many groups at a time.  It finds the pairs whose bounding boxes overlap, tests them
+   together in arrays, skips pairs that are joined already, and emits only a spanning
+   forest (fewer edges than rows), never all overlapping pairs.
 5. Connected components of those edges, by rounds of aggregates and joins.
 """
 
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landledger.functions import geometry as G
-from landledger.functions.overlap import interiors_overlap, ring_edges
+from landledger.functions.overlap import MAX_CELLS, all_edges, pairs_overlap, spread
 from landledger.operators.components import connected_components
 from landledger.session import new_checkpoint_dir
 from landledger.sources.tables import read_table
@@ -46,6 +46,7 @@ from landledger.sources.tables import read_table
 POLYGON = "polygon"
 LEVEL_FACTOR = 4
 DEFAULT_MAX_CELL_ROWS = 2048
+PAIRS_AT_ONCE = 4096
 
 EDGE_SCHEMA = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])
 RESULT_COLUMNS = ["layer", "row_id", "global_id", "group_id", "group_size"]
@@ -175,72 +176,90 @@ def _cell_groups(assigned: DataFrame, max_cell_rows: int) -> DataFrame:
     return rows.select("*", memberships).select(*keep)
 
 
-def link_cell(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Spanning-forest edges of the overlap graph of one chunk-pair group.
-
-    Pairs are met in a sweep over ``xmin``; a pair is tested only when its bounding boxes
-    overlap with positive area, its lower-left overlap corner lies in this group's cell,
-    it crosses sides (in a group of two chunks), and union-find has not joined it yet.
-    """
-    n = len(pdf)
-    if n < 2:
-        return _empty_edges()
-    # A total order makes the emitted edges a function of the group's rows alone, so a
-    # retried task writes exactly what the lost one wrote.
-    pdf = pdf.sort_values(["xmin", "row_id"], kind="stable").reset_index(drop=True)
-    ids = pdf["row_id"].to_numpy()
-    xmin, ymin = pdf["xmin"].to_numpy(), pdf["ymin"].to_numpy()
-    xmax, ymax = pdf["xmax"].to_numpy(), pdf["ymax"].to_numpy()
-    side = pdf["side"].to_numpy()
-    kind, a, b = int(pdf["kind"].iat[0]), int(pdf["a"].iat[0]), int(pdf["b"].iat[0])
-    across_only = kind == 1 or a != b
-    size, ix, iy = float(pdf["cell_size"].iat[0]), int(pdf["ix"].iat[0]), int(pdf["iy"].iat[0])
-    parent = list(range(n))
-    edges: dict[int, np.ndarray] = {}
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    def edge_array(i: int) -> np.ndarray:
-        if i not in edges:
-            edges[i] = ring_edges(pdf["xs"].iat[i], pdf["ys"].iat[i], pdf["ring_sizes"].iat[i])
-        return edges[i]
-
-    for i in range(n):
-        j = i + 1
-        while j < n and xmin[j] < xmax[i]:
-            if (across_only and side[i] == side[j]) or not (ymin[j] < ymax[i] and ymin[i] < ymax[j]):
-                j += 1
-                continue
-            corner_x, corner_y = max(xmin[i], xmin[j]), max(ymin[i], ymin[j])
-            if int(np.floor(corner_x / size)) != ix or int(np.floor(corner_y / size)) != iy:
-                j += 1
-                continue
-            ri, rj = find(i), find(j)
-            if ri != rj and interiors_overlap(edge_array(i), edge_array(j)):
-                parent[ri] = rj
-            j += 1
-    # Each member links to its local component's smallest id: when no cluster spans two
-    # groups, the edges already form the final stars and no component round is needed.
-    roots = np.array([find(i) for i in range(n)])
-    smallest = pd.Series(ids).groupby(roots).transform("min").to_numpy()
-    linked = ids != smallest
-    return pd.DataFrame({"src": ids[linked].astype("int64"), "dst": smallest[linked].astype("int64")})
-
-
 GROUP_KEYS = ["layer", "lvl", "ix", "iy", "kind", "a", "b"]
 
 
-def _empty_edges() -> pd.DataFrame:
-    return pd.DataFrame({"src": pd.Series([], dtype="int64"), "dst": pd.Series([], dtype="int64")})
-
+def _candidates(group: np.ndarray, side: np.ndarray, across: np.ndarray, xmin: np.ndarray, xmax: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of rows whose boxes start within a row's box: ``(row, first, count)``, each pair once.
 
-def _link_groups(rows: pd.DataFrame) -> pd.DataFrame:
-    out = [link_cell(g) for _, g in rows.groupby(GROUP_KEYS, sort=False) if len(g) > 1]
-    return pd.concat(out, ignore_index=True) if out else _empty_edges()
+    Rows come sorted by group, side and ``xmin``.  A group of two sides pairs only across them.
+    """
+    cuts = np.flatnonzero(np.diff(group)) + 1
+    found = []
+    for s, e in zip(np.append(0, cuts), np.append(cuts, len(group)), strict=True):
+        if e - s < 2:
+            continue
+        if not across[s]:
+            rows = np.arange(s, e)
+            found.append((rows, rows + 1, s + np.searchsorted(xmin[s:e], xmax[s:e]) - rows - 1))
+            continue
+        m = s + int(np.searchsorted(side[s:e], 1))
+        if s < m < e:
+            first = m + np.searchsorted(xmin[m:e], xmin[s:m])
+            found.append((np.arange(s, m), first, m + np.searchsorted(xmin[m:e], xmax[s:m]) - first))
+            first = s + np.searchsorted(xmin[s:m], xmin[m:e], "right")
+            found.append((np.arange(m, e), first, s + np.searchsorted(xmin[s:m], xmax[m:e]) - first))
+    if not found:
+        return (np.zeros(0, dtype=np.int64),) * 3
+    row, first, count = (np.concatenate(x) for x in zip(*found, strict=True))
+    return row[count > 0], first[count > 0], count[count > 0]
+
+
+def _turns(ids: np.ndarray) -> np.ndarray:
+    """How many equal ids stand before each one."""
+    order = np.argsort(ids, kind="stable")
+    turns = np.empty(len(ids), dtype=np.int64)
+    turns[order] = np.arange(len(ids)) - np.searchsorted(ids[order], ids[order])
+    return turns
+
+
+def _join(label: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Labels (each node's smallest known fellow) after linking ``u`` with ``v``."""
+    while (label[u] != label[v]).any():
+        np.minimum.at(label, np.maximum(label[u], label[v]), np.minimum(label[u], label[v]))
+        while (label != label[label]).any():
+            label = label[label]
+    return label
+
+
+def link_groups(rows: pd.DataFrame) -> pd.DataFrame:
+    """Edges from each feature to the smallest one that it is linked with by overlaps within these groups.
+
+    A pair is tested only when its bounding boxes overlap with positive area, its lower-left
+    overlap corner lies in the group's cell, it crosses sides (in a group of two chunks), and
+    no chain of overlaps has joined it yet.
+    """
+    keys = rows[GROUP_KEYS]
+    group = (keys != keys.shift()).any(axis=1).cumsum().to_numpy()
+    order = np.lexsort([rows["row_id"], rows["xmin"], rows["side"], group])
+    rows, group = rows.iloc[order], group[order]
+    ids, node = np.unique(rows["row_id"].to_numpy(), return_inverse=True)
+    xmin, ymin, xmax, ymax, size, ix, iy = (rows[c].to_numpy() for c in ("xmin", "ymin", "xmax", "ymax", "cell_size", "ix", "iy"))
+    across = ((rows["kind"] == 1) | (rows["a"] != rows["b"])).to_numpy()
+    row, first, count = _candidates(group, rows["side"].to_numpy(), across, xmin, xmax)
+    edges, starts = all_edges(*(np.concatenate(rows[c].to_list()) for c in ("xs", "ys", "ring_sizes")), rows["ring_sizes"].map(len).to_numpy())
+    label = np.arange(len(ids))
+    block = np.cumsum(count) // MAX_CELLS
+    for n in np.unique(block):
+        these = block == n
+        owner, j = spread(first[these], count[these])
+        i = row[these][owner]
+        near = (ymin[j] < ymax[i]) & (ymin[i] < ymax[j])
+        i, j = i[near], j[near]
+        here = (np.floor(np.maximum(xmin[i], xmin[j]) / size[i]) == ix[i]) & (np.floor(np.maximum(ymin[i], ymin[j]) / size[i]) == iy[i])
+        i, j = i[here], j[here]
+        # Each feature's first neighbour comes first: that joins most of the others.
+        by_turn = np.argsort(np.minimum(_turns(i), _turns(j)), kind="stable")
+        i, j = i[by_turn], j[by_turn]
+        while len(i):
+            apart = label[node[i]] != label[node[j]]
+            i, j = i[apart], j[apart]
+            u, v = i[:PAIRS_AT_ONCE], j[:PAIRS_AT_ONCE]
+            linked = pairs_overlap(edges, starts, u, v)
+            label = _join(label, node[u[linked]], node[v[linked]])
+            i, j = i[PAIRS_AT_ONCE:], j[PAIRS_AT_ONCE:]
+    linked = label != np.arange(len(ids))
+    return pd.DataFrame({"src": ids[linked], "dst": ids[label[linked]]})
 
 
 def link_sorted_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -259,9 +278,9 @@ def link_sorted_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         last = (keys == keys.iloc[-1]).all(axis=1).to_numpy()
         pending = batch[last]
         if not last.all():
-            yield _link_groups(batch[~last])
+            yield link_groups(batch[~last])
     if pending is not None and len(pending):
-        yield _link_groups(pending)
+        yield link_groups(pending)
 
 
 def overlapping_feature_groups(features: DataFrame, max_cell_rows: int = DEFAULT_MAX_CELL_ROWS) -> DataFrame:
@@ -273,7 +292,9 @@ def overlapping_feature_groups(features: DataFrame, max_cell_rows: int = DEFAULT
     outlines = f"{new_checkpoint_dir(spark, 'overlapping_feature_groups')}/outlines"
     _levelled(uniques).write.parquet(outlines)
     groups = _cell_groups(_assign_cells(spark.read.parquet(outlines)), max_cell_rows)
-    overlaps = groups.repartition(*GROUP_KEYS).sortWithinPartitions(*GROUP_KEYS).mapInPandas(
+    # A total order makes a partition's edges a function of its rows, so a task that runs
+    # again writes the same ones.
+    overlaps = groups.repartition(*GROUP_KEYS).sortWithinPartitions(*GROUP_KEYS, "row_id").mapInPandas(
         link_sorted_partition, EDGE_SCHEMA
     )
     components = connected_components(copies.unionByName(overlaps))

@@ -8,11 +8,12 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
-from landledger.functions.overlap import interiors_overlap, ring_edges
+from landledger.functions.overlap import all_edges, interiors_overlap, pairs_overlap, ring_edges
 from landledger.operators.components import connected_components
 from landledger.plans.overlaps import overlapping_feature_groups, overlapping_feature_groups_job
 from landledger.sources.tables import SHAPE
@@ -222,3 +223,35 @@ def test_interior_overlap_of_large_outlines():
     near = ring_edges(np.cos(t) * 100 + 150, np.sin(t) * 100, np.array([t.size]))
     far = ring_edges(np.cos(t) * 100 + 250, np.sin(t) * 100, np.array([t.size]))
     assert interiors_overlap(circle, near) and not interiors_overlap(circle, far)
+
+
+def test_many_pairs_are_judged_like_single_ones():
+    rng = random.Random(5)
+    shapes = []
+    for k in range(150):
+        # Whole numbers make outlines touch; the others cross, nest or lie apart.
+        x, y, s = (rng.randrange(12), rng.randrange(12), rng.randrange(1, 6)) if k % 2 else (rng.uniform(0, 12), rng.uniform(0, 12), rng.uniform(1, 6))
+        shapes.append([_square(x, y, s), *([_square(x + s / 4, y + s / 4, s / 2)] if k % 3 == 0 else [])])
+    shapes += [[[(3, 3)]], [[(1, 1), (4, 1), (4, 4)]]]
+    rings = [ring for shape in shapes for ring in shape]
+    xs, ys = (np.array([float(v[i]) for ring in rings for v in ring]) for i in (0, 1))
+    edges, starts = all_edges(xs, ys, np.array([len(r) for r in rings]), np.array([len(s) for s in shapes]))
+    a, b = (i.ravel() for i in np.indices((len(shapes), len(shapes))))
+    singly = [_edges(*shape) for shape in shapes]
+    want = [interiors_overlap(singly[i], singly[j]) for i, j in zip(a, b)]
+    assert pairs_overlap(edges, starts, a, b).tolist() == want
+
+
+def test_a_pile_of_features_is_linked_with_few_pair_tests(monkeypatch):
+    from landledger.plans import overlaps as O
+
+    n, tested = 2_000, []
+    monkeypatch.setattr(O, "pairs_overlap", lambda e, s, a, b: tested.append(len(a)) or pairs_overlap(e, s, a, b))
+    rows = []
+    for k in range(n):
+        ring = np.array(_square(100 + k / n, 100 + (k * 7 % n) / n, 50.0))
+        rows.append(("A", 0, 0, 0, 0, 0, 0, 0, 1000.0, k + 1, *ring.min(axis=0), *ring.max(axis=0), ring[:, 0], ring[:, 1], np.array([5])))
+    columns = [*O.GROUP_KEYS, "side", "cell_size", "row_id", "xmin", "ymin", "xmax", "ymax", "xs", "ys", "ring_sizes"]
+    links = pd.concat(O.link_sorted_partition(iter([pd.DataFrame(rows, columns=columns)])))
+    assert sorted(links["src"]) == list(range(2, n + 1)) and set(links["dst"]) == {1}
+    assert sum(tested) < 5 * n
