@@ -1,6 +1,7 @@
 """HTML report output, rendered on the executors.
 
-A numbered list is cut into pages of a fixed number of rows.  Each row becomes one
+A numbered list is cut into pages of a fixed number of rows, and the pages are dealt out to
+tasks, so that a longer list takes more tasks, not larger ones.  Each row becomes one
 escaped ``<tr>`` fragment, each page collects at most ``rows_per_page`` fragments (a
 bounded group), sorts them by ``seq_no`` and is written as its own UTF-8 file under
 ``page=<n>/``.  Summaries are small tables and are rendered into one index page.
@@ -8,6 +9,8 @@ bounded group), sorts them by ``seq_no`` and is written as its own UTF-8 file un
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from landledger.functions.formats import html_escape
 
 PAGE_HEAD = '<!DOCTYPE html><html><head><meta charset="utf-8"><title>{title}</title></head><body>'
 PAGE_TAIL = "</body></html>"
+# A task holds and sorts the text of all its pages, so this bounds its memory: about 35 MB of text for parcels.
+ROWS_PER_TASK = 50_000
 
 
 def _escape_text(text: str) -> str:
@@ -34,23 +39,25 @@ def header_html(columns: list[str]) -> str:
 
 
 def html_pages(
-    numbered: DataFrame, title: str, rows_per_page: int = 500, seq_col: str = "seq_no"
+    numbered: DataFrame, title: str, rows_per_page: int = 500, seq_col: str = "seq_no", record_count: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Return (pages, manifest): one HTML document and one manifest row per page.
 
-    Only one page (at most ``rows_per_page`` rows) is ever gathered into one row.
+    Only one page (at most ``rows_per_page`` rows) is ever gathered into one row, and a task
+    renders about ``ROWS_PER_TASK`` rows.  ``record_count`` saves counting the list for that.
     """
     columns = numbered.columns
-    rows = numbered.select(
-        ((F.col(seq_col) - 1) / rows_per_page).cast("long").alias("_page0"),
-        F.col(seq_col).alias("_seq"),
-        row_html(columns).alias("_html"),
+    n_rows = numbered.count() if record_count is None else record_count
+    n_pages = max(1, math.ceil(n_rows / rows_per_page))
+    n_tasks = min(n_pages, max(numbered.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK)))
+    paged = numbered.withColumn("_page", ((F.col(seq_col) - 1) / rows_per_page).cast("long") + 1)
+    # Dealt out before they are rendered and gathered: rows are shorter than their HTML.
+    rows = paged.repartition(n_tasks, "_page").select("_page", F.col(seq_col).alias("_seq"), row_html(columns).alias("_html"))
+    per_page = rows.groupBy(F.col("_page").alias("page")).agg(
+        F.array_sort(F.collect_list(F.struct("_seq", "_html"))).alias("_rows")
     )
-    per_page = rows.groupBy((F.col("_page0") + 1).alias("page")).agg(
-        F.min("_seq").alias("first_seq"),
-        F.max("_seq").alias("last_seq"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.array_sort(F.collect_list(F.struct("_seq", "_html"))).alias("_rows"),
+    extents = paged.groupBy(F.col("_page").alias("page")).agg(
+        F.min(seq_col).alias("first_seq"), F.max(seq_col).alias("last_seq"), F.count(F.lit(1)).alias("row_count")
     )
     total = numbered.agg(F.count(F.lit(1)).alias("_total"))
     empty_page = total.where(F.col("_total") == 0).select(
@@ -58,9 +65,8 @@ def html_pages(
         F.lit(None).cast("long").alias("last_seq"), F.lit(0).cast("long").alias("row_count"),
         F.array().cast("array<struct<_seq:bigint,_html:string>>").alias("_rows"),
     )
-    all_pages = per_page.unionByName(empty_page)
     head = PAGE_HEAD.format(title=_escape_text(title))
-    documents = all_pages.select(
+    documents = per_page.unionByName(empty_page.select("page", "_rows")).select(
         "page",
         F.concat(
             F.lit(head + f"<h1>{_escape_text(title)}</h1><p>Page "),
@@ -70,13 +76,13 @@ def html_pages(
             F.lit("</table>" + PAGE_TAIL),
         ).alias("value"),
     )
-    manifest = all_pages.select("page", "first_seq", "last_seq", "row_count")
+    manifest = extents.unionByName(empty_page.drop("_rows"))
     return documents, manifest
 
 
 def write_html_pages(numbered: DataFrame, path: str, title: str, rows_per_page: int = 500, record_count: int | None = None) -> DataFrame:
     """Write one HTML file per page under ``path/page=<n>/`` and return the page manifest."""
-    documents, manifest = html_pages(numbered, title, rows_per_page)
+    documents, manifest = html_pages(numbered, title, rows_per_page, record_count=record_count)
     if record_count is not None:
         documents = documents.withColumn(
             "value", F.replace(F.col("value"), F.lit("</h1>"), F.lit(f"</h1><p>Records: {record_count}</p>"))

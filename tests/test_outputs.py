@@ -5,6 +5,7 @@ import math
 import os
 import zipfile
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 import duckdb
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from landledger.functions.formats import folder_name
 from landledger.plans import buildings, dossiers, exports, geometry, leases, reports
 from landledger.session import OUTPUT_CONF
+from landledger.sinks import html
 from tests.oracle import assert_same_rows
 
 
@@ -118,6 +120,18 @@ def test_report_html_pages(spark, sf001):
     assert html.startswith("<!DOCTYPE html>") and html.count("<tr>") == 501
 
 
+def test_long_lists_are_rendered_by_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(html, "ROWS_PER_TASK", 500)
+    listing = spark.range(1, 20_001).select(F.col("id").alias("seq_no"), F.concat(F.lit("<"), "id").alias("name"))
+    documents, manifest = html.html_pages(listing, "Names", rows_per_page=10)
+    pages = documents.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(p.task for p in pages).values()) < 2 * 500 / 10
+    assert sorted(tuple(m) for m in manifest.collect()) == [(i + 1, 10 * i + 1, 10 * i + 10, 10) for i in range(2_000)]
+    for p in pages:
+        rows = "".join(f"<tr><td>{n}</td><td>&lt;{n}</td></tr>" for n in range(10 * p.page - 9, 10 * p.page + 1))
+        assert f"<p>Page {p.page}</p>" in p.value and f"</th></tr>{rows}</table>" in p.value
+
+
 def test_report_on_empty_input_writes_total_rows(spark, tmp_path):
     from landledger.sources.tables import SCHEMAS
 
